@@ -215,3 +215,100 @@ def banners_by_domain_ranked_at(spark: SparkSession, root: str) -> DataFrame:
 
 def count_banner_by_at(spark: SparkSession, root: str, keys: tuple[str, ...] = ("date",), k: int = -1) -> DataFrame:
     return count_banner_by(views(_impressions(spark, root)), list(keys), k=k)
+
+
+# What each report returns, stated in DuckDB SQL over a table named
+# ``impressions``; the tests compare the Spark plans with these.
+
+_VIEWS = "(SELECT bannerId, guid, domain, date FROM impressions WHERE click_or_view = false)"
+
+FILTER_VIEWS_SQL = f"SELECT * FROM {_VIEWS}"
+
+BANNER_DAILY_VIEWS_SQL = f"""
+SELECT date, bannerId, count(guid) AS numGUID FROM {_VIEWS}
+GROUP BY date, bannerId
+ORDER BY numGUID DESC, date ASC NULLS FIRST, bannerId ASC NULLS FIRST
+"""
+
+BANNER_MONTHLY_VIEWS_SQL = f"""
+SELECT substr(date, 1, 7) AS month, bannerId, count(guid) AS numGUID FROM {_VIEWS}
+GROUP BY month, bannerId
+ORDER BY numGUID DESC, month ASC NULLS FIRST, bannerId ASC NULLS FIRST
+"""
+
+BANNER_MONTHLY_ACTIVE_DAYS_SQL = f"""
+SELECT substr(date, 1, 7) AS month, bannerId, count(DISTINCT date) AS numGUID FROM {_VIEWS}
+GROUP BY month, bannerId
+ORDER BY numGUID DESC, month ASC NULLS FIRST, bannerId ASC NULLS FIRST
+"""
+
+BANNERS_BY_DOMAIN_SQL = f"""
+SELECT domain, count(bannerId) AS numBannerId FROM {_VIEWS}
+GROUP BY domain ORDER BY numBannerId DESC, domain ASC NULLS FIRST
+"""
+
+BANNER_DAILY_DISTINCT_USERS_SQL = f"""
+SELECT date, bannerId, count(DISTINCT guid) AS users FROM {_VIEWS}
+GROUP BY date, bannerId
+ORDER BY users DESC, date ASC NULLS FIRST, bannerId ASC NULLS FIRST
+"""
+
+BANNER_MONTHLY_DISTINCT_USERS_SQL = f"""
+SELECT substr(date, 1, 7) AS month, bannerId, count(DISTINCT guid) AS users FROM {_VIEWS}
+GROUP BY month, bannerId
+ORDER BY users DESC, month ASC NULLS FIRST, bannerId ASC NULLS FIRST
+"""
+
+DOMAIN_BANNER_DISTRIBUTION_SQL = f"""
+SELECT domain, bannerId, count(*) AS views,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY domain) AS share
+FROM {_VIEWS}
+GROUP BY domain, bannerId
+ORDER BY views DESC, domain ASC NULLS FIRST, bannerId ASC NULLS FIRST
+"""
+
+DOMAIN_DISTINCT_BANNERS_SQL = f"""
+SELECT domain, count(DISTINCT bannerId) AS banners FROM {_VIEWS}
+GROUP BY domain ORDER BY banners DESC, domain ASC NULLS FIRST
+"""
+
+MONTH_LABELS_SQL = "SELECT DISTINCT date, substr(date, 1, 7) AS month FROM impressions"
+
+LABELLED_SQL = "SELECT *, '{label}' AS source, substr(date, 1, 7) AS month FROM impressions"
+
+DAILY_REPORT_COLUMNS_SQL = "SELECT date, bannerId, guid AS user_id FROM impressions"
+
+COUNT_BANNER_BY_DATE_SQL = f"""
+SELECT date, count(bannerId) AS numBannerId FROM {_VIEWS}
+GROUP BY date ORDER BY numBannerId DESC, date ASC NULLS FIRST
+"""
+
+BANNER_TOTALS_SQL = f"""
+SELECT bannerId, count(*) AS days, CAST(sum(numGUID) AS BIGINT) AS numGUID
+FROM ({BANNER_DAILY_VIEWS_SQL}) AS daily
+GROUP BY bannerId ORDER BY numGUID DESC, bannerId ASC NULLS FIRST
+"""
+
+DAILY_VIEWS_TOP_SQL = f"""
+SELECT date, bannerId, numGUID, rank FROM (
+  SELECT *, row_number() OVER (ORDER BY numGUID DESC, date ASC NULLS FIRST, bannerId ASC NULLS FIRST) AS rank
+  FROM ({BANNER_DAILY_VIEWS_SQL}) AS daily
+) WHERE {{k}} < 0 OR rank <= {{k}} ORDER BY rank
+"""
+
+BANNERS_BY_DOMAIN_RANKED_SQL = f"""
+SELECT domain, numBannerId,
+       row_number() OVER (ORDER BY numBannerId DESC, domain ASC NULLS FIRST) AS rank
+FROM ({BANNERS_BY_DOMAIN_SQL}) AS report ORDER BY rank
+"""
+
+IMPRESSION_REPORT_COUNTS_SQL = f"""
+SELECT 'banner_daily_views' AS report, count(*) AS row_count FROM (SELECT DISTINCT date, bannerId FROM {_VIEWS})
+UNION ALL SELECT 'banner_monthly_active_days', count(*) FROM (SELECT DISTINCT substr(date, 1, 7), bannerId FROM {_VIEWS})
+UNION ALL SELECT 'banner_monthly_views', count(*) FROM (SELECT DISTINCT substr(date, 1, 7), bannerId FROM {_VIEWS})
+UNION ALL SELECT 'banners_by_domain', count(*) FROM (SELECT DISTINCT domain FROM {_VIEWS})
+"""
+
+ALL_IMPRESSIONS_SQL = "SELECT bannerId, guid, domain, click_or_view, time, date FROM impressions"
+
+FEBRUARY_DAILY_VIEWS_SQL = f"SELECT * FROM ({BANNER_DAILY_VIEWS_SQL}) WHERE starts_with(date, '2019_02')"

@@ -168,3 +168,71 @@ def late_arrivals_at(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_messages_at(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Quarantine the stored records, writing the table under the shared work folder by default."""
     return quarantine_messages(_messages(spark, root), quarantine_path or fresh_path(spark, "quarantine"))
+
+
+# What each report returns, stated in DuckDB SQL over a table named
+# ``messages``; the tests compare the Spark plans with these. Undecodable
+# values are read with byte escapes and their tabs restored, which leaves
+# the numeric fields 0, 4 and 6 unchanged.
+
+_VALUE = "coalesce(try(decode(value)), replace(CAST(value AS VARCHAR), '\\x09', chr(9)))"
+_NUMBER = "nullif(regexp_extract({f}, '^\\s*(-?[0-9]+)(?:\\.[0-9]+)?\\s*$', 1), '')"
+
+DECODED_MESSAGES_CTE = f"""
+WITH split AS (
+  SELECT *, string_split({_VALUE}, chr(9)) AS fields FROM messages
+), parsed AS (
+  SELECT *, fields[1] AS f0, fields[5] AS f4, fields[7] AS f6,
+         try_cast({_NUMBER.format(f="fields[1]")} AS BIGINT) AS raw_secs,
+         try_cast({_NUMBER.format(f="fields[5]")} AS INTEGER) AS bannerId,
+         try_cast({_NUMBER.format(f="fields[7]")} AS BIGINT) AS guid
+  FROM split
+), decoded AS (
+  SELECT *, CASE WHEN raw_secs BETWEEN -62135596800 AND 253402300799 THEN raw_secs END AS secs FROM parsed
+), dated AS (
+  SELECT *, DATE '1970-01-01' + CAST(floor((secs - 21600) / 86400) AS INTEGER) AS day FROM decoded
+)
+"""
+
+DECODE_MESSAGES_SQL = DECODED_MESSAGES_CTE + "SELECT day, bannerId, guid FROM dated"
+
+FIELDS_SQL = DECODED_MESSAGES_CTE + 'SELECT "partition", "offset", f0, f4, f6 FROM dated'
+
+IDS_SQL = DECODED_MESSAGES_CTE + 'SELECT "partition", "offset", bannerId, guid FROM dated'
+
+TIMES_SQL = DECODED_MESSAGES_CTE + 'SELECT "partition", "offset", to_timestamp(secs) AS time FROM dated'
+
+CLOCK_SQL = DECODED_MESSAGES_CTE + """
+SELECT "partition", "offset", strftime(make_timestamp(secs * 1000000), '%Y-%m-%d') AS date,
+       strftime(make_timestamp(secs * 1000000), '%H:%M:%S') AS clock FROM dated
+"""
+
+DAYS_SQL = DECODED_MESSAGES_CTE + 'SELECT "partition", "offset", day FROM dated'
+
+LATE_ARRIVALS_SQL = DECODED_MESSAGES_CTE + """
+SELECT day, count(*) AS records,
+       count(*) FILTER (WHERE epoch("timestamp") >= (CAST(day - DATE '1970-01-01' AS BIGINT) + 1) * 86400 + 21600) AS late_records
+FROM dated WHERE day IS NOT NULL GROUP BY day ORDER BY day
+"""
+
+QUARANTINE_SQL = DECODED_MESSAGES_CTE + """
+SELECT DISTINCT topic, "partition", "offset",
+  CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+       WHEN len(fields) < 7 THEN 'short'
+       WHEN secs IS NULL THEN 'bad_time'
+       WHEN bannerId IS NULL THEN 'bad_banner'
+       ELSE 'bad_guid' END AS reason
+FROM dated
+WHERE value IS NULL OR octet_length(value) = 0 OR len(fields) < 7 OR secs IS NULL OR bannerId IS NULL OR guid IS NULL
+"""
+
+EVENTS_WITH_MESSAGES_SQL = DECODED_MESSAGES_CTE + """
+SELECT bannerId, guid, day FROM banner_events UNION ALL SELECT bannerId, guid, day FROM dated
+"""
+
+REACH_STORE_AND_STREAM_SQL = DECODED_MESSAGES_CTE + """
+SELECT bannerId, count(DISTINCT guid) AS users FROM (
+  SELECT bannerId, guid, day FROM banner_events UNION ALL SELECT bannerId, guid, day FROM dated
+) WHERE day >= DATE '{start}' AND day < DATE '{end}'
+GROUP BY bannerId ORDER BY users DESC, bannerId ASC NULLS FIRST
+"""

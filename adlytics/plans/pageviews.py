@@ -132,3 +132,88 @@ def filter_regex_at(spark: SparkSession, root: str, column: str = "refer", patte
 
 def filter_valid_location_at(spark: SparkSession, root: str) -> DataFrame:
     return filter_valid_location(_pageviews(spark, root))
+
+
+# What each report returns, stated in DuckDB SQL over a table named
+# ``pageviews``; the tests compare the Spark plans with these. ``_REFER``
+# reads the referrer as text, keeping undecodable bytes as escapes, which
+# leaves matches of these ASCII patterns unchanged.
+
+_REFER = "coalesce(try(decode(refer)), CAST(refer AS VARCHAR))"
+
+TOP_DOMAINS_SQL = """
+SELECT domain, count(guid) AS numGUID FROM pageviews
+GROUP BY domain ORDER BY numGUID DESC, domain ASC NULLS FIRST LIMIT 5
+"""
+
+TOP_DOMAINS_DISTINCT_SQL = """
+SELECT domain, count(DISTINCT guid) AS numGUID FROM pageviews
+GROUP BY domain ORDER BY numGUID DESC, domain ASC NULLS FIRST LIMIT 5
+"""
+
+TOP_LOCATIONS_SQL = """
+SELECT locid, count(guid) AS numGUID FROM pageviews WHERE locid > 1
+GROUP BY locid ORDER BY numGUID DESC, locid ASC LIMIT 5
+"""
+
+TOP_LOCATIONS_DISTINCT_SQL = """
+SELECT locid, count(DISTINCT guid) AS numGUID FROM pageviews WHERE locid > 1
+GROUP BY locid ORDER BY numGUID DESC, locid ASC LIMIT 5
+"""
+
+REFERRER_SHARE_SQL = f"""
+SELECT 'google' AS source,
+       CAST(count(*) FILTER (WHERE regexp_matches({_REFER}, 'google.com|com.google')) AS DOUBLE) * 100 / count(*) AS rate
+FROM pageviews
+UNION ALL
+SELECT 'facebook',
+       CAST(count(*) FILTER (WHERE regexp_matches({_REFER}, 'facebook.com|com.facebook')) AS DOUBLE) * 100 / count(*)
+FROM pageviews
+"""
+
+REFERRER_SHARE_BY_DOMAIN_SQL = f"""
+SELECT domain, count(*) AS views,
+       CAST(count(*) FILTER (WHERE regexp_matches({_REFER}, 'google.com|com.google')) AS DOUBLE) * 100 / count(*) AS google_rate,
+       CAST(count(*) FILTER (WHERE regexp_matches({_REFER}, 'facebook.com|com.facebook')) AS DOUBLE) * 100 / count(*) AS facebook_rate
+FROM pageviews GROUP BY domain ORDER BY views DESC, domain ASC NULLS FIRST
+"""
+
+DISTINCT_USERS_BY_DOMAIN_SQL = """
+SELECT domain, count(DISTINCT guid) AS users FROM pageviews
+GROUP BY domain ORDER BY users DESC, domain ASC NULLS FIRST
+"""
+
+LOCATION_SHARE_SQL = """
+SELECT locid, count(*) AS views, CAST(count(*) AS DOUBLE) * 100 / sum(count(*)) OVER () AS rate
+FROM pageviews GROUP BY locid
+"""
+
+COUNT_GUID_BY_DOMAIN_LOCATION_SQL = """
+SELECT domain, locid, count(guid) AS numGUID FROM pageviews
+GROUP BY domain, locid ORDER BY numGUID DESC, domain ASC NULLS FIRST, locid ASC NULLS FIRST
+"""
+
+COUNT_ROWS_SQL = "SELECT count(*) AS rows FROM pageviews"
+
+COUNT_MATCHING_SQL = f"""
+SELECT 'google.com|com.google' AS pattern, count(*) FILTER (WHERE regexp_matches({_REFER}, 'google.com|com.google')) AS matches FROM pageviews
+UNION ALL
+SELECT 'facebook.com|com.facebook', count(*) FILTER (WHERE regexp_matches({_REFER}, 'facebook.com|com.facebook')) FROM pageviews
+"""
+
+FILTER_FACEBOOK_SQL = f"SELECT * FROM pageviews WHERE regexp_matches({_REFER}, 'facebook.com|com.facebook')"
+
+FILTER_VALID_LOCATION_SQL = "SELECT * FROM pageviews WHERE locid > 1"
+
+ALL_PAGEVIEWS_SQL = "SELECT * FROM pageviews"
+
+PAGEVIEW_REPORT_COUNTS_SQL = """
+SELECT 'top_domains' AS report, least(5, count(*)) AS row_count FROM (SELECT DISTINCT domain FROM pageviews)
+UNION ALL SELECT 'top_locations', least(5, count(*)) FROM (SELECT DISTINCT locid FROM pageviews WHERE locid > 1)
+UNION ALL SELECT 'referrer_share', 2
+"""
+
+TOP_DOMAINS_TEXT_SQL = f"""
+SELECT coalesce(try(decode(domain)), CAST(domain AS VARCHAR)) AS domain, numGUID FROM ({TOP_DOMAINS_SQL})
+ORDER BY numGUID DESC, domain ASC NULLS FIRST
+"""

@@ -206,3 +206,52 @@ def banner_sketches_at(spark: SparkSession, root: str) -> DataFrame:
 
 def sketch_estimates_at(spark: SparkSession, root: str) -> DataFrame:
     return sketch_estimates(daily_sketches(_events(spark, root)))
+
+
+# What each report returns, stated in DuckDB SQL over a table named
+# ``banner_events`` (and ``messages`` for the combined reach); ``{start}``
+# and ``{end}`` are yyyy-MM-dd bounds. Sketch estimates are compared with
+# the exact counts within their error bound.
+
+_IN_RANGE = "(SELECT * FROM banner_events WHERE day >= DATE '{start}' AND day < DATE '{end}')"
+
+BANNER_REACH_EXACT_SQL = f"""
+SELECT bannerId, count(DISTINCT guid) AS count FROM {_IN_RANGE}
+GROUP BY bannerId ORDER BY count DESC, bannerId ASC NULLS FIRST
+"""
+
+DAILY_REACH_EXACT_SQL = f"""
+SELECT day, bannerId, count(DISTINCT guid) AS users FROM {_IN_RANGE}
+GROUP BY day, bannerId ORDER BY users DESC, day ASC NULLS FIRST, bannerId ASC NULLS FIRST
+"""
+
+TOP_BANNERS_BY_REACH_SQL = f"""
+SELECT bannerId, users, row_number() OVER (ORDER BY users DESC, bannerId ASC) AS rank FROM (
+  SELECT bannerId, count(DISTINCT guid) AS users FROM {_IN_RANGE} WHERE bannerId IS NOT NULL GROUP BY bannerId
+) ORDER BY rank LIMIT {{k}}
+"""
+
+ROLLING_REACH_SQL = """
+SELECT k.day, k.bannerId, count(DISTINCT e.guid) AS users
+FROM (SELECT DISTINCT day, bannerId FROM banner_events WHERE day IS NOT NULL) AS k
+LEFT JOIN banner_events AS e
+  ON e.bannerId IS NOT DISTINCT FROM k.bannerId AND e.day BETWEEN k.day - {width_less_one} AND k.day
+GROUP BY k.day, k.bannerId
+ORDER BY users DESC, k.day ASC, k.bannerId ASC NULLS FIRST
+"""
+
+FILTER_DAY_RANGE_SQL = f"SELECT bannerId, guid, day FROM {_IN_RANGE}"
+
+DAILY_SKETCH_ESTIMATES_SQL = """
+SELECT day, bannerId, count(DISTINCT guid) AS count FROM banner_events GROUP BY day, bannerId
+"""
+
+BANNER_REACH_FROM_LIST_SQL = f"""
+SELECT bannerId, count(DISTINCT guid) AS count FROM {_IN_RANGE}
+WHERE bannerId IN ({{banners}}) GROUP BY bannerId ORDER BY count DESC, bannerId ASC NULLS FIRST
+"""
+
+BANNER_REACH_JOB_SQL = f"""
+SELECT bannerId, count(DISTINCT guid) AS exact_users, count(DISTINCT guid) AS hll_users FROM {_IN_RANGE}
+GROUP BY bannerId ORDER BY exact_users DESC, bannerId ASC NULLS FIRST
+"""

@@ -131,7 +131,7 @@ def backfill_event_store(
     source = file_messages(spark, messages_folder, max_files_per_trigger, file_glob)
     query = start_event_ingest(source, store_path, checkpoint_path, available_now=True)
     query.awaitTermination()
-    return read_event_store(spark, store_path)
+    return read_event_store(spark, store_path).select("day", "bannerId", "guid")
 
 
 def backfill_sketch_table(
