@@ -45,7 +45,7 @@ def banner_monthly_active_days(impressions: DataFrame) -> DataFrame:
     return monthly_from_daily(banner_daily_views(impressions, ordered=False))[0]
 
 
-def monthly_from_daily(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+def monthly_from_daily(daily: DataFrame, ordered: bool = True) -> tuple[DataFrame, DataFrame]:
     """Both monthly reports from a daily report in one aggregation.
 
     Returns (active days per month and banner, views per month and banner).
@@ -56,8 +56,11 @@ def monthly_from_daily(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count(F.lit(1)).alias("_days"), F.sum("numGUID").cast("bigint").alias("_views")
     )
     keys = ["month", "bannerId"]
-    active = monthly.select(*keys, F.col("_days").alias("numGUID")).orderBy(*order_columns("numGUID", keys))
-    total = monthly.select(*keys, F.col("_views").alias("numGUID")).orderBy(*order_columns("numGUID", keys))
+    active = monthly.select(*keys, F.col("_days").alias("numGUID"))
+    total = monthly.select(*keys, F.col("_views").alias("numGUID"))
+    if ordered:
+        active = active.orderBy(*order_columns("numGUID", keys))
+        total = total.orderBy(*order_columns("numGUID", keys))
     return active, total
 
 

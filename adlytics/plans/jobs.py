@@ -32,8 +32,9 @@ def pageview_reports_job(spark: SparkSession, pageviews_path: str, output_root:
     """Write the top-domain, top-location and referrer-share reports under ``output_root``.
 
     Each folder is replaced whole, so reruns never append copies. Each report
-    reads only its own columns of the Parquet input. Returns the row count of
-    each written folder.
+    reads only its own columns of the Parquet input. Files keep no row order,
+    so rows are written as computed (the top-k cut needs no full sort) and
+    ``read_report`` restores the order. Returns the row count of each folder.
     """
     views = scan_parquet(spark, pageviews_path)
     root = output_root.rstrip("/")
@@ -54,7 +55,8 @@ def impression_reports_job(spark: SparkSession, day_folders_parent: str, output_
     The raw folders are scanned twice, each time for its own columns: once
     for the daily report and once for the per-domain report. Both monthly
     reports are derived from the written daily report, which is one row per
-    day and banner, so the raw data is never re-read for them.
+    day and banner, so the raw data is never re-read for them. Files keep no
+    row order, so reports are written unsorted; ``read_report`` restores it.
     """
     impressions = scan_dated_folders(spark, day_folders_parent)
     root = output_root.rstrip("/")
@@ -64,12 +66,12 @@ def impression_reports_job(spark: SparkSession, day_folders_parent: str, output_
         "banner_monthly_views": f"{root}/banner_monthly_views",
         "banners_by_domain": f"{root}/banners_by_domain",
     }
-    write_report(imp.banner_daily_views(impressions), folders["banner_daily_views"])
+    write_report(imp.banner_daily_views(impressions, ordered=False), folders["banner_daily_views"])
     daily = spark.read.parquet(folders["banner_daily_views"])
-    active, monthly = imp.monthly_from_daily(daily)
+    active, monthly = imp.monthly_from_daily(daily, ordered=False)
     write_report(active, folders["banner_monthly_active_days"])
     write_report(monthly, folders["banner_monthly_views"])
-    write_report(imp.banners_by_domain(impressions), folders["banners_by_domain"])
+    write_report(imp.banners_by_domain(impressions, ordered=False), folders["banners_by_domain"])
     return _row_counts(spark, folders)
 
 
