@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +30,6 @@ def scan_parquet(spark: SparkSession, *paths: str, schema: T.StructType | None =
     return reader.parquet(*paths)
 
 
-# Last ten characters of the folder holding each file: the day label.
-_DAY_LABEL_FROM_PATH = r"([^/]{10})/[^/]*$"
 
 
 def scan_dated_folders(
@@ -57,7 +55,13 @@ def scan_dated_folders(
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], out_schema)
         raise
-    return df.withColumn(label, F.regexp_extract(F.col("_metadata.file_path"), _DAY_LABEL_FROM_PATH, 1))
+    return df.withColumn(label, folder_label(F.col("_metadata.file_path")))
+
+
+def folder_label(file_path: Column, length: int = 10) -> Column:
+    """The last ``length`` characters of the folder holding a file (plain string functions, no regex)."""
+    folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+    return F.right(folder, F.lit(length))
 
 
 def scan_day_range(

@@ -49,12 +49,13 @@ def start_event_ingest(
     """Append decoded messages to a ``day``-partitioned Parquet store.
 
     Every record gives one row, unreadable ones included (their fields are
-    null; a null day is stored in its own partition). Rows are spread over
-    tasks by day, so a micro-batch writes few files per day, while adaptive
-    execution splits a day too large for one task. ``available_now`` processes
-    what is there and stops, for backfills.
+    null; a null day is stored in its own partition). Rows are not shuffled:
+    each input partition writes the few days its records fall on, so a
+    micro-batch writes about one file per input partition and day, and no
+    single task ever receives a whole day. ``available_now`` processes what
+    is there and stops, for backfills.
     """
-    rows = decoded_events(messages, tz, start_hour).hint("rebalance", "day")
+    rows = decoded_events(messages, tz, start_hour)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
