@@ -236,3 +236,19 @@ SELECT bannerId, count(DISTINCT guid) AS users FROM (
 ) WHERE day >= DATE '{start}' AND day < DATE '{end}'
 GROUP BY bannerId ORDER BY users DESC, bannerId ASC NULLS FIRST
 """
+
+REACH_BY_SOURCE_SQL = DECODED_MESSAGES_CTE + """
+, seen AS (
+  SELECT bannerId, guid, bool_or(src = 's') AS s, bool_or(src = 'm') AS m FROM (
+    SELECT bannerId, guid, 's' AS src FROM banner_events WHERE day >= DATE '{start}' AND day < DATE '{end}'
+    UNION ALL
+    SELECT bannerId, guid, 'm' FROM dated WHERE day >= DATE '{start}' AND day < DATE '{end}'
+  ) GROUP BY bannerId, guid
+)
+SELECT bannerId,
+       count(guid) FILTER (WHERE s AND NOT m) AS store_only,
+       count(guid) FILTER (WHERE m AND NOT s) AS stream_only,
+       count(guid) FILTER (WHERE s AND m) AS both,
+       count(guid) AS users
+FROM seen GROUP BY bannerId ORDER BY users DESC, bannerId ASC NULLS FIRST
+"""

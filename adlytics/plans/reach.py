@@ -102,6 +102,48 @@ def reach_store_and_stream(events: DataFrame, messages: DataFrame, start: Day, e
     return out.orderBy(*order_columns("users", ["bannerId"]))
 
 
+def daily_new_users(events: DataFrame) -> DataFrame:
+    """Per banner and business day, the users seen for the first time on that day.
+
+    One row per (day, bannerId) present (null day ignored, null banner its
+    own group); a day whose users were all seen before gives 0. Each user's
+    first day comes from one aggregation on (banner, user), which spreads a
+    hot banner over all tasks; summed over days, the counts give the
+    banner's distinct users.
+    """
+    dated = events.where(F.col("day").isNotNull())
+    firsts = (
+        dated.where(F.col("guid").isNotNull())
+        .groupBy("bannerId", "guid")
+        .agg(F.min("day").alias("day"))
+        .select("day", "bannerId", F.lit(1).alias("_new"))
+    )
+    present = dated.select("day", "bannerId").distinct().select("day", "bannerId", F.lit(0).alias("_new"))
+    out = firsts.unionByName(present).groupBy("day", "bannerId").agg(F.sum("_new").cast("bigint").alias("new_users"))
+    return out.orderBy(F.col("day").asc_nulls_first(), F.col("bannerId").asc_nulls_first())
+
+
+def reach_by_source(events: DataFrame, messages: DataFrame, start: Day, end: Day) -> DataFrame:
+    """Per banner over ``[start, end)``: users only in stored events, only in new messages, in both.
+
+    ``users`` is the distinct users over both sources. One aggregation on
+    (banner, user) marks where each user was seen; a second counts per banner.
+    """
+    stored = filter_day_range(events, start, end).select("bannerId", "guid", F.lit(True).alias("_s"), F.lit(False).alias("_m"))
+    fresh = filter_day_range(decoded_events(messages), start, end).select(
+        "bannerId", "guid", F.lit(False).alias("_s"), F.lit(True).alias("_m")
+    )
+    seen = stored.unionByName(fresh).groupBy("bannerId", "guid").agg(F.max("_s").alias("_s"), F.max("_m").alias("_m"))
+    user = F.col("guid").isNotNull()
+    out = seen.groupBy("bannerId").agg(
+        F.count_if(user & F.col("_s") & ~F.col("_m")).alias("store_only"),
+        F.count_if(user & F.col("_m") & ~F.col("_s")).alias("stream_only"),
+        F.count_if(user & F.col("_s") & F.col("_m")).alias("both"),
+        F.count("guid").alias("users"),
+    )
+    return out.orderBy(*order_columns("users", ["bannerId"]))
+
+
 # Sketch tables: (day, bannerId, guid_hll), any number of rows per key.
 
 
@@ -196,6 +238,14 @@ def reach_store_and_stream_at(spark: SparkSession, root: str, start: Day, end: D
     return reach_store_and_stream(_events(spark, root), read_table(spark, root, "messages"), start, end)
 
 
+def daily_new_users_at(spark: SparkSession, root: str) -> DataFrame:
+    return daily_new_users(_events(spark, root))
+
+
+def reach_by_source_at(spark: SparkSession, root: str, start: Day, end: Day) -> DataFrame:
+    return reach_by_source(_events(spark, root), read_table(spark, root, "messages"), start, end)
+
+
 def daily_sketches_at(spark: SparkSession, root: str) -> DataFrame:
     return daily_sketches(_events(spark, root))
 
@@ -255,3 +305,15 @@ BANNER_REACH_JOB_SQL = f"""
 SELECT bannerId, count(DISTINCT guid) AS exact_users, count(DISTINCT guid) AS hll_users FROM {_IN_RANGE}
 GROUP BY bannerId ORDER BY exact_users DESC, bannerId ASC NULLS FIRST
 """
+
+DAILY_NEW_USERS_SQL = """
+WITH firsts AS (
+  SELECT bannerId, guid, min(day) AS day FROM banner_events
+  WHERE guid IS NOT NULL AND day IS NOT NULL GROUP BY bannerId, guid
+), keys AS (
+  SELECT DISTINCT day, bannerId FROM banner_events WHERE day IS NOT NULL
+)
+SELECT k.day, k.bannerId, count(f.guid) AS new_users
+FROM keys AS k LEFT JOIN firsts AS f ON f.day = k.day AND f.bannerId IS NOT DISTINCT FROM k.bannerId
+GROUP BY k.day, k.bannerId ORDER BY k.day, k.bannerId NULLS FIRST
+"""

@@ -68,6 +68,12 @@ EXACT = [
     ),
     ("rolling_reach_7d", reach.rolling_reach_at, reach.ROLLING_REACH_SQL.format(width_less_one=6)),
     ("filter_day_range", partial(reach.filter_day_range_at, start=START, end=END), reach.FILTER_DAY_RANGE_SQL.format(**RANGE)),
+    ("daily_new_users", reach.daily_new_users_at, reach.DAILY_NEW_USERS_SQL),
+    (
+        "reach_by_source",
+        partial(reach.reach_by_source_at, start="2022-06-01", end="2022-06-08"),
+        msg.REACH_BY_SOURCE_SQL.format(start="2022-06-01", end="2022-06-08"),
+    ),
 ]
 
 SKETCHED = [
@@ -122,3 +128,17 @@ def test_quarantine_equals_sql(spark, dataset, scratch):
         + " AND secs IS NOT NULL AND bannerId IS NOT NULL AND guid IS NOT NULL"
     ).fetchall()[0][0]
     assert valid.count() == readable
+
+
+def test_new_users_sum_to_distinct_users(spark, dataset):
+    root, con = dataset
+    new = reach.daily_new_users_at(spark, str(root)).groupBy("bannerId").sum("new_users").collect()
+    want = dict(con.sql("SELECT bannerId, count(DISTINCT guid) FROM banner_events WHERE day IS NOT NULL GROUP BY bannerId").fetchall())
+    assert {r[0]: r[1] for r in new} == want
+
+
+def test_reach_by_source_parts_add_up(spark, dataset):
+    root, _ = dataset
+    got = reach.reach_by_source_at(spark, str(root), "2022-06-01", "2022-06-08").collect()
+    total = {r.bannerId: r.users for r in reach.reach_store_and_stream_at(spark, str(root), "2022-06-01", "2022-06-08").collect()}
+    assert all(r.store_only + r.stream_only + r.both == r.users == total[r.bannerId] for r in got)
