@@ -26,17 +26,24 @@ def rolling_distinct(
     One row per (day, key) present in ``df`` (rows with a null day are
     ignored; a null key is its own group).
     """
-    rows = df.where(F.col(day).isNotNull())
-    seen = rows.where(F.col(user).isNotNull()).select(key, user, day).distinct()
+    seen_all = df.where(F.col(day).isNotNull()).select(key, user, day).distinct()
+    seen = seen_all.where(F.col(user).isNotNull())
     prev = F.lag(day).over(Window.partitionBy(key, user).orderBy(day))
     start = F.when(prev.isNull(), F.col(day)).otherwise(F.greatest(F.col(day), F.date_add(prev, width)))
-    intervals = seen.select(key, start.alias("_start"), F.date_add(F.col(day), width).alias("_stop"))
-    events = intervals.select(key, F.col("_start").alias(day), F.lit(1).alias("_delta")).unionByName(
-        intervals.select(key, F.col("_stop").alias(day), F.lit(-1).alias("_delta"))
+    stop = F.date_add(F.col(day), width)
+    intervals = seen.select(key, start.alias("_start"), stop.alias("_stop"))
+    # Each user-day emits its +1 and -1 events from the same row.
+    events = intervals.select(
+        key,
+        F.inline(
+            F.array(
+                F.struct(F.col("_start").alias(day), F.lit(1).alias("_delta"), F.lit(False).alias("_present")),
+                F.struct(F.col("_stop").alias(day), F.lit(-1).alias("_delta"), F.lit(False).alias("_present")),
+            )
+        ),
     )
-    present = rows.select(key, day).distinct().select(key, day, F.lit(0).alias("_delta"), F.lit(True).alias("_present"))
-    marks = events.withColumn("_present", F.lit(False)).unionByName(present)
-    per_day = marks.groupBy(key, day).agg(F.sum("_delta").alias("_delta"), F.max("_present").alias("_present"))
+    present = seen_all.select(key, day).distinct().select(key, day, F.lit(0).alias("_delta"), F.lit(True).alias("_present"))
+    per_day = events.unionByName(present).groupBy(key, day).agg(F.sum("_delta").alias("_delta"), F.max("_present").alias("_present"))
     running = F.sum("_delta").over(
         Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
