@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     # map before sorting; beyond that the aggregation spills to sort-based.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.ui.enabled": "false",
+    # Remove reliable checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
