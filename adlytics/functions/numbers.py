@@ -13,13 +13,16 @@ NUMBER_PATTERN = r"^\s*(-?[0-9]+)(?:\.[0-9]+)?\s*$"
 
 
 def _integer_text(c: ColumnOrName) -> Column:
-    """The integral digits of a number field, or null when it is not one."""
-    digits = F.regexp_extract(_col(c).cast("string"), NUMBER_PATTERN, 1)
-    return F.when(digits != "", digits)
+    """The integral digits of a number field; an empty string when it is not one."""
+    return F.regexp_extract(_col(c).cast("string"), NUMBER_PATTERN, 1)
 
 
 def parse_int(c: ColumnOrName) -> Column:
-    """Parse a 32-bit integer; malformed or out-of-range values become null."""
+    """Parse a 32-bit integer; malformed or out-of-range values become null.
+
+    The field is referenced once, so the expression stays small wherever
+    Catalyst copies it (for example into a pushed-down filter).
+    """
     return _integer_text(c).try_cast("int")
 
 

@@ -59,14 +59,15 @@ def business_day(seconds: ColumnOrName, tz: str = "UTC", start_hour: int = 6) ->
 
     A business day starts at ``start_hour`` o'clock local time: from that hour
     on, an event belongs to its calendar date, before it to the day before.
-    The hours are taken off the wall clock, not the instant.
+    The hours are taken off the wall clock, not the instant. Pass seconds
+    from ``epoch_seconds``, which are null outside years 1 to 9999.
     """
     s = _col(seconds)
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
-        # Pure integer arithmetic on the UTC fast path.
+        # Pure integer arithmetic on the UTC fast path; the value is
+        # referenced once, and a day number beyond the int range is null.
         shifted = s - F.lit(start_hour * 3600)
-        in_range = s.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
-        return F.when(in_range, F.date_from_unix_date(F.floor(shifted / 86400).cast("int")))
+        return F.date_from_unix_date(F.floor(shifted / 86400).try_cast("int"))
     local = wall_clock(s, tz)
     return F.to_date(F.timestamp_add("HOUR", F.lit(-start_hour), local))
 
