@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.operators.order import order_columns
+from adlytics.operators.sketches import LG_CONFIG_K
 from adlytics.plans import impressions as imp
 from adlytics.plans import pageviews as pv
-from adlytics.plans.reach import banner_reach_hll, compact_sketches, daily_reach_from_sketches, validate_range
+from adlytics.plans.reach import compact_sketches, daily_reach_from_sketches, validate_range
 from adlytics.session import build_session, fresh_path
 from adlytics.sinks.parquet import write_report
 from adlytics.sources.parquet import scan_dated_folders, scan_day_range, scan_parquet
@@ -93,7 +94,7 @@ def banner_reach_job(
     pairs = events.select("bannerId", "guid").distinct()
     reach = pairs.groupBy("bannerId").agg(
         F.count("guid").alias("exact_users"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("guid").cast("bigint"), 14)).alias("hll_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("guid").cast("bigint"), LG_CONFIG_K)).alias("hll_users"),
     )
     reach = reach.orderBy(*order_columns("exact_users", ["bannerId"]))
     daily = daily_reach_from_sketches(sketch_table, lo, hi) if sketch_table is not None else None
