@@ -44,11 +44,12 @@ def scan_dated_folders(
     One glob scan replaces a per-day union: files are listed in parallel and
     columns are matched by name, so folders may order their columns
     differently. ``label`` holds the last ten characters of each file's
-    folder. ``folder_glob`` narrows the folders read (for example ``*2019_01_*``).
+    folder. ``folder_glob`` narrows the folders read (for example ``*2019_01_*``);
+    bookkeeping files such as ``_SUCCESS`` are skipped.
     A parent without folders gives an empty table with the declared columns.
     """
     out_schema = T.StructType(list(schema.fields) + [T.StructField(label, T.StringType())])
-    path = f"{parent.rstrip('/')}/{folder_glob}/*.parquet"
+    path = f"{parent.rstrip('/')}/{folder_glob}"
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as err:

@@ -137,3 +137,16 @@ def test_compaction_switches_catalog_table_after_write(spark, root, scratch):
     jobs.compact_sketch_table(spark, spark.table("sketches_compaction_test"), f"{scratch}/v2", table_name="sketches_compaction_test")
     assert spark.table("sketches_compaction_test").count() == first == table.count()
     spark.sql("DROP TABLE sketches_compaction_test")
+
+
+def test_reach_command_line_writes_reports(spark, root, scratch):
+    write_event_store(read_table(spark, root, "banner_events"), f"{scratch}/store")
+    reach.daily_sketches_at(spark, root).write.parquet(f"{scratch}/sketches")
+    code = jobs.main(
+        ["reach", "--store", f"{scratch}/store", "--start", "2022-05-28", "--end", "2022-06-04", "--sketches", f"{scratch}/sketches", "--output", f"{scratch}/out"]
+    )
+    assert code == 0
+    written = spark.read.parquet(f"{scratch}/out/banner_reach")
+    exact = {r.bannerId: r["count"] for r in reach.banner_reach_exact_at(spark, root, START, END).collect()}
+    assert {r.bannerId: r.exact_users for r in written.collect()} == exact
+    assert spark.read.parquet(f"{scratch}/out/banner_daily_reach").count() == reach.daily_reach_exact_at(spark, root, START, END).count()
