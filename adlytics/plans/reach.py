@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlytics.functions.messages import decode_message
@@ -144,6 +144,29 @@ def reach_by_source(events: DataFrame, messages: DataFrame, start: Day, end: Day
     return out.orderBy(*order_columns("users", ["bannerId"]))
 
 
+def retention(events: DataFrame, within: int = 7) -> DataFrame:
+    """Per banner and business day, its users and how many come back within ``within`` days.
+
+    A user returns when the same banner reaches them again on a later day at
+    most ``within`` days on. Each user's next day comes from a window over
+    that user's distinct days of the banner (bounded by the calendar), so a
+    hot banner is spread over tasks by its users. One row per (day, bannerId)
+    present; null day ignored, null banner its own group.
+    """
+    seen_all = events.where(F.col("day").isNotNull()).select("bannerId", "guid", "day").distinct()
+    following = F.lead("day").over(Window.partitionBy("bannerId", "guid").orderBy("day"))
+    flagged = seen_all.select(
+        "bannerId",
+        "day",
+        "guid",
+        (F.col("guid").isNotNull() & (F.date_diff(following, F.col("day")) <= within)).alias("_back"),
+    )
+    out = flagged.groupBy("day", "bannerId").agg(
+        F.count("guid").alias("users"), F.count_if(F.col("_back")).alias("returning")
+    )
+    return out.orderBy(F.col("day").asc_nulls_first(), F.col("bannerId").asc_nulls_first())
+
+
 # Sketch tables: (day, bannerId, guid_hll), any number of rows per key.
 
 
@@ -246,6 +269,10 @@ def reach_by_source_at(spark: SparkSession, root: str, start: Day, end: Day) ->
     return reach_by_source(_events(spark, root), read_table(spark, root, "messages"), start, end)
 
 
+def retention_at(spark: SparkSession, root: str, within: int = 7) -> DataFrame:
+    return retention(_events(spark, root), within)
+
+
 def daily_sketches_at(spark: SparkSession, root: str) -> DataFrame:
     return daily_sketches(_events(spark, root))
 
@@ -317,3 +344,15 @@ SELECT k.day, k.bannerId, count(f.guid) AS new_users
 FROM keys AS k LEFT JOIN firsts AS f ON f.day = k.day AND f.bannerId IS NOT DISTINCT FROM k.bannerId
 GROUP BY k.day, k.bannerId ORDER BY k.day, k.bannerId NULLS FIRST
 """
+
+RETENTION_SQL = """
+WITH seen AS (
+  SELECT DISTINCT bannerId, guid, day FROM banner_events WHERE day IS NOT NULL
+), flagged AS (
+  SELECT bannerId, guid, day,
+         lead(day) OVER (PARTITION BY bannerId, guid ORDER BY day) - day <= {within} AS back
+  FROM seen
+)
+SELECT day, bannerId, count(guid) AS users, count(*) FILTER (WHERE guid IS NOT NULL AND back) AS returning
+FROM flagged GROUP BY day, bannerId ORDER BY day, bannerId NULLS FIRST
+"""

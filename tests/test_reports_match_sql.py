@@ -69,6 +69,7 @@ EXACT = [
     ("rolling_reach_7d", reach.rolling_reach_at, reach.ROLLING_REACH_SQL.format(width_less_one=6)),
     ("filter_day_range", partial(reach.filter_day_range_at, start=START, end=END), reach.FILTER_DAY_RANGE_SQL.format(**RANGE)),
     ("daily_new_users", reach.daily_new_users_at, reach.DAILY_NEW_USERS_SQL),
+    ("retention_7d", reach.retention_at, reach.RETENTION_SQL.format(within=7)),
     (
         "reach_by_source",
         partial(reach.reach_by_source_at, start="2022-06-01", end="2022-06-08"),
