@@ -167,6 +167,26 @@ def retention(events: DataFrame, within: int = 7) -> DataFrame:
     return out.orderBy(F.col("day").asc_nulls_first(), F.col("bannerId").asc_nulls_first())
 
 
+def frequency(events: DataFrame, start: Day, end: Day) -> DataFrame:
+    """Per banner over ``[start, end)``, users by how many distinct days it reached them.
+
+    Columns ``one_day``, ``two_days`` and ``three_plus_days`` add up to
+    ``users``, the banner's distinct users. Days per (banner, user) are
+    counted in one aggregation keyed on the pair, so a hot banner is spread
+    over tasks by its users.
+    """
+    in_range = filter_day_range(events, start, end)
+    per_user = in_range.groupBy("bannerId", "guid").agg(F.count_distinct("day").alias("_days"))
+    user = F.col("guid").isNotNull()
+    out = per_user.groupBy("bannerId").agg(
+        F.count_if(user & (F.col("_days") == 1)).alias("one_day"),
+        F.count_if(user & (F.col("_days") == 2)).alias("two_days"),
+        F.count_if(user & (F.col("_days") >= 3)).alias("three_plus_days"),
+        F.count("guid").alias("users"),
+    )
+    return out.orderBy(*order_columns("users", ["bannerId"]))
+
+
 # Sketch tables: (day, bannerId, guid_hll), any number of rows per key.
 
 
@@ -273,6 +293,10 @@ def retention_at(spark: SparkSession, root: str, within: int = 7) -> DataFrame:
     return retention(_events(spark, root), within)
 
 
+def frequency_at(spark: SparkSession, root: str, start: Day, end: Day) -> DataFrame:
+    return frequency(_events(spark, root), start, end)
+
+
 def daily_sketches_at(spark: SparkSession, root: str) -> DataFrame:
     return daily_sketches(_events(spark, root))
 
@@ -356,3 +380,13 @@ WITH seen AS (
 SELECT day, bannerId, count(guid) AS users, count(*) FILTER (WHERE guid IS NOT NULL AND back) AS returning
 FROM flagged GROUP BY day, bannerId ORDER BY day, bannerId NULLS FIRST
 """
+
+FREQUENCY_SQL = f"""
+SELECT bannerId,
+       count(guid) FILTER (WHERE days = 1) AS one_day,
+       count(guid) FILTER (WHERE days = 2) AS two_days,
+       count(guid) FILTER (WHERE days >= 3) AS three_plus_days,
+       count(guid) AS users
+FROM (SELECT bannerId, guid, count(DISTINCT day) AS days FROM {_IN_RANGE} GROUP BY bannerId, guid)
+GROUP BY bannerId ORDER BY users DESC, bannerId ASC NULLS FIRST
+"""

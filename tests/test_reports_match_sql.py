@@ -70,6 +70,7 @@ EXACT = [
     ("filter_day_range", partial(reach.filter_day_range_at, start=START, end=END), reach.FILTER_DAY_RANGE_SQL.format(**RANGE)),
     ("daily_new_users", reach.daily_new_users_at, reach.DAILY_NEW_USERS_SQL),
     ("retention_7d", reach.retention_at, reach.RETENTION_SQL.format(within=7)),
+    ("frequency", partial(reach.frequency_at, start=START, end=END), reach.FREQUENCY_SQL.format(**RANGE)),
     (
         "reach_by_source",
         partial(reach.reach_by_source_at, start="2022-06-01", end="2022-06-08"),
