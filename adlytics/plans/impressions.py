@@ -39,8 +39,8 @@ def banner_monthly_views(impressions: DataFrame) -> DataFrame:
 def banner_monthly_active_days(impressions: DataFrame) -> DataFrame:
     """Per month and banner, the number of day labels with any view (``numGUID``).
 
-    What the original monthly report computes: it counts the daily report's
-    rows, whether or not they carry a user id.
+    The count of the daily report's rows per month, whether or not they
+    carry a user id; ``banner_monthly_views`` sums their views instead.
     """
     return monthly_from_daily(banner_daily_views(impressions, ordered=False))[0]
 
