@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from zoneinfo import ZoneInfo
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -130,3 +131,24 @@ def test_store_and_stream_reach_counts_shared_users_once(spark):
     assert got == {1: 3, 2: 0}
     split = {r.bannerId: (r.store_only, r.stream_only, r.both) for r in reach.reach_by_source(stored, messages, "2022-06-01", "2022-06-08").collect()}
     assert split == {1: (1, 1, 1), 2: (0, 0, 0)}
+
+
+ZONES = ["UTC", "America/New_York", "Europe/Berlin", "Asia/Ho_Chi_Minh", "Australia/Lord_Howe"]
+
+
+def _python_business_day(seconds, zone, start_hour=6):
+    local = dt.datetime.fromtimestamp(seconds, ZoneInfo(zone)).replace(tzinfo=None)
+    return (local - dt.timedelta(hours=start_hour)).date()
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=4_102_444_800), min_size=1, max_size=40), st.sampled_from(ZONES))
+def test_business_day_matches_python_wall_clock(spark, seconds, zone):
+    # Message values made up for the test: time, four filler fields, banner, user.
+    rows = [(None, f"{s}\tx\tx\tx\t1\tx\t1".encode(), "t", 0, i, dt.datetime(2022, 1, 1), 0) for i, s in enumerate(seconds)]
+    messages = spark.createDataFrame(rows, schemas.MESSAGES)
+    got = msg.message_days(messages, tz=zone).orderBy("offset").collect()
+    assert [r.day for r in got] == [_python_business_day(s, zone) for s in seconds]
+    clock = msg.message_clock(messages, tz=zone).orderBy("offset").collect()
+    local = [dt.datetime.fromtimestamp(s, ZoneInfo(zone)) for s in seconds]
+    assert [(r.date, r.clock) for r in clock] == [(t.strftime("%Y-%m-%d"), t.strftime("%H:%M:%S")) for t in local]
