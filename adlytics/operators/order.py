@@ -47,11 +47,12 @@ def with_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", num_pa
     out in rank order. ``order`` must make rows unique for ranks to be
     reproducible.
     """
-    spark = df.sparkSession
-    shared_work_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_work_dir(df.sparkSession)
+    # Without an explicit count, adaptive execution may merge small ranges;
+    # the checkpoint then fixes whatever partitioning it chose.
+    by_range = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ordered = (
-        df.repartitionByRange(n, *order)
+        by_range
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
