@@ -150,3 +150,14 @@ def test_reach_command_line_writes_reports(spark, root, scratch):
     exact = {r.bannerId: r["count"] for r in reach.banner_reach_exact_at(spark, root, START, END).collect()}
     assert {r.bannerId: r.exact_users for r in written.collect()} == exact
     assert spark.read.parquet(f"{scratch}/out/banner_daily_reach").count() == reach.daily_reach_exact_at(spark, root, START, END).count()
+
+
+def test_report_commands_write_their_folders(spark, root, scratch):
+    assert jobs.main(["pageviews", "--input", f"{root}/pageviews.parquet", "--output", f"{scratch}/pv"]) == 0
+    assert spark.read.parquet(f"{scratch}/pv/referrer_share").count() == 2
+    write_day_folders(read_table(spark, root, "impressions"), f"{scratch}/days")
+    assert jobs.main(["impressions", "--input", f"{scratch}/days", "--output", f"{scratch}/imp"]) == 0
+    same_rows(
+        rows(spark.read.parquet(f"{scratch}/imp/banners_by_domain").collect()),
+        rows(imp.banners_by_domain_at(spark, root).collect()),
+    )
