@@ -12,6 +12,7 @@ from adlytics.plans import messages as msg
 from adlytics.plans import pageviews as pv
 from adlytics.plans import reach
 
+# Page views made up for the test: domain, user, location, referrer.
 PAGEVIEWS = [
     ("a.example", 1, 4, "https://www.google.com/search"),
     ("a.example", 1, 4, "android-app://com.google.android.gm"),
@@ -67,6 +68,7 @@ def test_count_guid_by_two_keys(pageviews):
     assert got[("a.example", 4)] == 2 and got[("c.example", None)] == 1 and got[("d.example", 5)] == 0
 
 
+# Impressions made up for the test: day label, banner, user, domain, click flag.
 IMPRESSIONS = [
     ("2019_01_30", 10, 1, "a.example", False),
     ("2019_01_30", 10, 1, "a.example", False),
@@ -187,6 +189,7 @@ def test_empty_or_bad_range(spark, messages):
 
 def test_rolling_reach_counts_each_user_once(spark):
     d = dt.date(2022, 6, 1)
+    # Banner events made up for the test: banner, user, business day.
     rows = [(1, 1, d), (1, 1, d + dt.timedelta(days=3)), (1, 2, d + dt.timedelta(days=6)), (1, None, d + dt.timedelta(days=9)), (None, 3, d)]
     events = spark.createDataFrame(rows, schemas.BANNER_EVENTS)
     got = {(r.day, r.bannerId): r.users for r in reach.rolling_reach(events).collect()}

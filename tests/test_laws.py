@@ -123,6 +123,7 @@ def test_lenient_parsing_matches_python(spark, texts):
 
 def test_store_and_stream_reach_counts_shared_users_once(spark):
     d = dt.date(2022, 6, 2)
+    # Stored events made up for the test: banner, user, business day.
     stored = spark.createDataFrame([(1, 10, d), (1, 11, d), (2, None, d)], schemas.BANNER_EVENTS)
     # Message values made up for the test: time, four filler fields, banner, user.
     values = [b"1654164000\tx\tx\tx\t1\tx\t10", b"1654164000\tx\tx\tx\t1\tx\t12"]
