@@ -51,3 +51,17 @@ def file_messages(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def file_messages_at(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the message records at ``path``: a folder of Parquet files, or one file.
+
+    A file stream reads folders, so a single file is streamed from its folder
+    with a name filter. The batch reader's file listing tells the two apart.
+    """
+    path = path.rstrip("/")
+    name = path.rsplit("/", 1)[-1]
+    files = spark.read.schema(schemas.MESSAGES).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+        return file_messages(spark, path.rsplit("/", 1)[0] or "/", max_files_per_trigger, file_glob=name)
+    return file_messages(spark, path, max_files_per_trigger)

@@ -26,7 +26,7 @@ from adlytics.operators.sketches import LG_CONFIG_K, hll_build
 from adlytics.plans.reach import decoded_events
 from adlytics.session import fresh_path
 from adlytics.sinks.jdbc import append_jdbc
-from adlytics.sources.streams import file_messages
+from adlytics.sources.streams import file_messages, file_messages_at
 
 DEFAULT_TRIGGER = "1 hour"
 
@@ -151,12 +151,18 @@ def backfill_sketch_table(
 
 
 def backfill_event_store_at(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest ``<root>/messages.parquet`` into a new store under the shared work folder."""
+    """Ingest ``<root>/messages.parquet`` (a file or a folder) into a new store under the shared work folder."""
     base = fresh_path(spark, "event-store")
-    return backfill_event_store(spark, root, f"{base}/store", f"{base}/checkpoint", file_glob="messages.parquet")
+    source = file_messages_at(spark, f"{root.rstrip('/')}/messages.parquet")
+    query = start_event_ingest(source, f"{base}/store", f"{base}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_event_store(spark, f"{base}/store").select("day", "bannerId", "guid")
 
 
 def backfill_sketch_table_at(spark: SparkSession, root: str) -> DataFrame:
-    """Sketch ``<root>/messages.parquet`` into a new sketch table under the shared work folder."""
+    """Sketch ``<root>/messages.parquet`` (a file or a folder) into a new sketch table under the shared work folder."""
     base = fresh_path(spark, "sketch-table")
-    return backfill_sketch_table(spark, root, f"{base}/table", f"{base}/checkpoint", file_glob="messages.parquet")
+    source = file_messages_at(spark, f"{root.rstrip('/')}/messages.parquet")
+    query = start_sketch_ingest(source, f"{base}/checkpoint", table_path=f"{base}/table", available_now=True)
+    query.awaitTermination()
+    return read_sketch_table(spark, f"{base}/table")
