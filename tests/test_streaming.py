@@ -82,3 +82,13 @@ def test_sketch_ingest_merges_to_exact_reach_and_ignores_replays(spark, scratch)
 def test_sketch_writer_needs_one_target():
     with pytest.raises(ValueError):
         ingest.sketch_batch_writer()
+
+
+def test_backfill_reads_a_single_file_or_a_folder(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    from_file = ingest.backfill_event_store_at(spark, root)
+    read_table = spark.read.parquet(f"{root}/messages.parquet")
+    read_table.repartition(3).write.parquet(f"{scratch}/messages.parquet")
+    from_folder = ingest.backfill_event_store_at(spark, scratch)
+    assert sorted(map(tuple, from_file.collect()), key=repr) == sorted(map(tuple, from_folder.collect()), key=repr)
+    assert from_file.count() == read_table.count()
