@@ -108,7 +108,9 @@ def compact_sketch_table(spark: SparkSession, sketches: DataFrame, output_path:
     that write has fully committed is ``table_name`` (a catalog table, if
     given) switched to it, so readers see the old table or the new one, never
     a partial write. Every reach answer is unchanged, since union is exact
-    and idempotent. Returns the new table.
+    and idempotent. A failed run leaves the old table in use and an
+    uncommitted folder behind; run again with a new ``output_path``.
+    Returns the new table.
     """
     compact_sketches(sketches).write.mode("errorifexists").parquet(output_path)
     if table_name is not None:
