@@ -88,7 +88,8 @@ def late_arrivals(messages: DataFrame, start_hour: int = 6) -> DataFrame:
 REASONS = ("empty", "short", "bad_time", "bad_banner", "bad_guid")
 
 
-def _reason() -> F.Column:
+def validation_reason() -> F.Column:
+    """Why a record's ``value`` cannot be decoded, or null when it can."""
     value = F.col("value").cast("string")
     fields = split_fields("value")
     seconds = parse_long(field_at(fields, TIME_FIELD))
@@ -107,7 +108,7 @@ def split_valid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     The quarantine holds one row per record id (topic, partition, offset), so
     replays are reported once.
     """
-    checked = messages.withColumn("_reason", _reason())
+    checked = messages.withColumn("_reason", validation_reason())
     valid = checked.where(F.col("_reason").isNull()).drop("_reason")
     bad = (
         checked.where(F.col("_reason").isNotNull())

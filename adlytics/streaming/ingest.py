@@ -19,10 +19,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlytics import schemas
 from adlytics.operators.sketches import LG_CONFIG_K, hll_build
+from adlytics.plans.messages import validation_reason
 from adlytics.plans.reach import decoded_events
 from adlytics.session import fresh_path
 from adlytics.sinks.jdbc import append_jdbc
@@ -106,6 +108,39 @@ def start_sketch_ingest(
     return _trigger(writer, processing_time, available_now).start()
 
 
+def start_quarantine(
+    messages: DataFrame,
+    quarantine_path: str,
+    checkpoint_path: str,
+    processing_time: str | None = DEFAULT_TRIGGER,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append records whose time, banner or user field cannot be read to a Parquet quarantine.
+
+    Each row keeps the record id (topic, partition, offset), its arrival time,
+    the raw value and the reason. Replayed records may be appended again;
+    ``read_quarantine`` reports each record id once.
+    """
+    bad = (
+        messages.withColumn("reason", validation_reason())
+        .where(F.col("reason").isNotNull())
+        .select("topic", "partition", "offset", "timestamp", "value", "reason")
+    )
+    writer = (
+        bad.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    return _trigger(writer, processing_time, available_now).start()
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantined records, one row per record id."""
+    rows = spark.read.parquet(quarantine_path)
+    return rows.dropDuplicates(["topic", "partition", "offset"]).select("topic", "partition", "offset", "reason")
+
+
 def read_event_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The event store as a batch table (read at the root, honouring the sink's log)."""
     return spark.read.schema(schemas.BANNER_EVENTS).parquet(store_path)

@@ -92,3 +92,15 @@ def test_backfill_reads_a_single_file_or_a_folder(spark, data_dir, scratch):
     from_folder = ingest.backfill_event_store_at(spark, scratch)
     assert sorted(map(tuple, from_file.collect()), key=repr) == sorted(map(tuple, from_folder.collect()), key=repr)
     assert from_file.count() == read_table.count()
+
+
+def test_streamed_quarantine_equals_batch_quarantine(spark, data_dir, scratch):
+    root = str(data_dir / "odd")
+    if not (data_dir / "odd").is_dir():
+        root = str(data_dir / "sf0.001")
+    source = ingest.file_messages_at(spark, f"{root}/messages.parquet")
+    query = ingest.start_quarantine(source, f"{scratch}/q", f"{scratch}/ckpt", available_now=True)
+    query.awaitTermination()
+    streamed = sorted(map(tuple, ingest.read_quarantine(spark, f"{scratch}/q").collect()))
+    batch = sorted(map(tuple, msg.quarantine_messages(spark.read.parquet(f"{root}/messages.parquet")).collect()))
+    assert streamed == batch and len(batch) > 0
