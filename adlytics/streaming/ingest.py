@@ -47,17 +47,22 @@ def start_event_ingest(
     available_now: bool = False,
     tz: str = "UTC",
     start_hour: int = 6,
+    writer_tasks: int | None = None,
 ) -> StreamingQuery:
     """Append decoded messages to a ``day``-partitioned Parquet store.
 
     Every record gives one row, unreadable ones included (their fields are
-    null; a null day is stored in its own partition). Rows are not shuffled:
-    each input partition writes the few days its records fall on, so a
-    micro-batch writes about one file per input partition and day, and no
-    single task ever receives a whole day. ``available_now`` processes what
-    is there and stops, for backfills.
+    null; a null day is stored in its own partition). By default rows are not
+    shuffled: each input partition writes the few days its records fall on,
+    so a micro-batch writes about one file per input partition and day, and
+    no single task ever receives a whole day. ``writer_tasks`` spreads the
+    decoded rows round-robin over that many writers instead, bounding the
+    files per day of a batch while decoding stays parallel. ``available_now``
+    processes what is there and stops, for backfills.
     """
     rows = decoded_events(messages, tz, start_hour)
+    if writer_tasks is not None:
+        rows = rows.repartition(writer_tasks)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")

@@ -1,6 +1,7 @@
 """Streaming ingest: several micro-batches, a restart, late and replayed records."""
 
 import datetime as dt
+import pathlib
 import time
 
 import pytest
@@ -104,3 +105,13 @@ def test_streamed_quarantine_equals_batch_quarantine(spark, data_dir, scratch):
     streamed = sorted(map(tuple, ingest.read_quarantine(spark, f"{scratch}/q").collect()))
     batch = sorted(map(tuple, msg.quarantine_messages(spark.read.parquet(f"{root}/messages.parquet")).collect()))
     assert streamed == batch and len(batch) > 0
+
+
+def test_writer_tasks_bound_files_per_day(spark, scratch):
+    source, store = f"{scratch}/in", f"{scratch}/store"
+    _write_files(spark, source, VALUES * 3)
+    query = ingest.start_event_ingest(ingest.file_messages(spark, source), store, f"{scratch}/ckpt", available_now=True, writer_tasks=2)
+    query.awaitTermination()
+    for day_folder in pathlib.Path(store).glob("day=*"):
+        assert len(list(day_folder.glob("*.parquet"))) <= 2
+    assert ingest.read_event_store(spark, store).count() == len(VALUES) * 3
