@@ -24,6 +24,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_NAME[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+DATASETS = ("impressions", "pageviews", "messages", "banner_events")
+
+
+def register_tables(spark: SparkSession, root: str, names: tuple[str, ...] = DATASETS, prefix: str = "") -> list[str]:
+    """Expose the datasets under ``root`` as temporary views for ``spark.sql``.
+
+    Each view reads ``<root>/<name>.parquet`` with its declared schema, so
+    SQL over it gets the same pushdown and pruning as the DataFrame reports.
+    Returns the view names.
+    """
+    views = []
+    for name in names:
+        view = f"{prefix}{name}"
+        read_table(spark, root, name).createOrReplaceTempView(view)
+        views.append(view)
+    return views
+
+
 def scan_parquet(spark: SparkSession, *paths: str, schema: T.StructType | None = schemas.PAGEVIEWS) -> DataFrame:
     """Every row of the Parquet files named by ``paths`` (paths or globs) as one table."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

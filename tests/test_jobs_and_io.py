@@ -9,8 +9,9 @@ from adlytics import schemas
 from adlytics.operators.union import union_all, union_by_name
 from adlytics.plans import impressions as imp
 from adlytics.plans import jobs, reach
+from adlytics.plans import pageviews as pv
 from adlytics.sinks.parquet import write_day_folders, write_event_store, write_report
-from adlytics.sources.parquet import read_report, read_table, scan_dated_folders, scan_day_range, scan_parquet
+from adlytics.sources.parquet import read_report, read_table, register_tables, scan_dated_folders, scan_day_range, scan_parquet
 from tests.oracle import duck, rows, same_rows
 
 START, END = dt.date(2022, 5, 28), dt.date(2022, 6, 4)
@@ -161,3 +162,12 @@ def test_report_commands_write_their_folders(spark, root, scratch):
         rows(spark.read.parquet(f"{scratch}/imp/banners_by_domain").collect()),
         rows(imp.banners_by_domain_at(spark, root).collect()),
     )
+
+
+def test_registered_views_answer_sql(spark, root):
+    views = register_tables(spark, root, prefix="t_")
+    assert views == ["t_impressions", "t_pageviews", "t_messages", "t_banner_events"]
+    got = spark.sql("SELECT count(*) AS n FROM t_pageviews WHERE locid > 1").collect()[0].n
+    assert got == pv.filter_valid_location_at(spark, root).count()
+    for view in views:
+        spark.catalog.dropTempView(view)
