@@ -153,3 +153,36 @@ def test_business_day_matches_python_wall_clock(spark, seconds, zone):
     clock = msg.message_clock(messages, tz=zone).orderBy("offset").collect()
     local = [dt.datetime.fromtimestamp(s, ZoneInfo(zone)) for s in seconds]
     assert [(r.date, r.clock) for r in clock] == [(t.strftime("%Y-%m-%d"), t.strftime("%H:%M:%S")) for t in local]
+
+
+event_rows = st.lists(
+    st.tuples(st.sampled_from([1, 2, None]), st.sampled_from([10, 11, 12, 13, None]), st.integers(0, 20)),
+    min_size=1,
+    max_size=50,
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(event_rows)
+def test_rolling_and_retention_match_brute_force(spark, rows):
+    base = dt.date(2022, 6, 1)
+    # Banner events made up for the test: banner, user, day offset (repeats allowed).
+    events = spark.createDataFrame([(b, g, base + dt.timedelta(days=d)) for b, g, d in rows], schemas.BANNER_EVENTS)
+    keys = {(base + dt.timedelta(days=d), b) for b, _g, d in rows}
+    want_rolling = {
+        (day, b): len({g for b2, g, d in rows if b2 == b and g is not None and 0 <= (day - base).days - d <= 6})
+        for day, b in keys
+    }
+    got = {(r.day, r.bannerId): r.users for r in reach.rolling_reach(events).collect()}
+    assert got == want_rolling
+    want_retention = {}
+    for day, b in keys:
+        users = {g for b2, g, d in rows if b2 == b and g is not None and base + dt.timedelta(days=d) == day}
+        back = {
+            g
+            for g in users
+            if any(b2 == b and g2 == g and 0 < d - (day - base).days <= 7 for b2, g2, d in rows)
+        }
+        want_retention[(day, b)] = (len(users), len(back))
+    got = {(r.day, r.bannerId): (r.users, r.returning) for r in reach.retention(events).collect()}
+    assert got == want_retention
