@@ -186,3 +186,38 @@ def test_rolling_and_retention_match_brute_force(spark, rows):
         want_retention[(day, b)] = (len(users), len(back))
     got = {(r.day, r.bannerId): (r.users, r.returning) for r in reach.retention(events).collect()}
     assert got == want_retention
+
+
+@settings(max_examples=5, deadline=None)
+@given(event_rows)
+def test_new_users_and_frequency_match_brute_force(spark, rows):
+    base = dt.date(2022, 6, 1)
+    # Banner events made up for the test: banner, user, day offset (repeats allowed).
+    events = spark.createDataFrame([(b, g, base + dt.timedelta(days=d)) for b, g, d in rows], schemas.BANNER_EVENTS)
+    keys = {(d, b) for b, _g, d in rows}
+    first = {}
+    for b, g, d in rows:
+        if g is not None:
+            first[(b, g)] = min(d, first.get((b, g), d))
+    want_new = {(base + dt.timedelta(days=d), b): sum(1 for (b2, _g), d2 in first.items() if b2 == b and d2 == d) for d, b in keys}
+    got_new = {(r.day, r.bannerId): r.new_users for r in reach.daily_new_users(events).collect()}
+    assert got_new == want_new
+    days = {}
+    for b, g, d in rows:
+        days.setdefault(b, {})
+        if g is not None:
+            days[b].setdefault(g, set()).add(d)
+    want_freq = {
+        b: (
+            sum(1 for s in per.values() if len(s) == 1),
+            sum(1 for s in per.values() if len(s) == 2),
+            sum(1 for s in per.values() if len(s) >= 3),
+            len(per),
+        )
+        for b, per in days.items()
+    }
+    got_freq = {
+        r.bannerId: (r.one_day, r.two_days, r.three_plus_days, r.users)
+        for r in reach.frequency(events, base, base + dt.timedelta(days=21)).collect()
+    }
+    assert got_freq == want_freq
