@@ -15,7 +15,7 @@ from adlytics.operators.aggregate import count_banner_by, count_by, reaggregate
 from adlytics.operators.filters import filter_views
 from adlytics.operators.order import order_columns, top_k, with_rank
 from adlytics.operators.project import derive_column, project_columns
-from adlytics.operators.sketches import hll_build, hll_merged_estimate
+from adlytics.operators.sketches import LG_CONFIG_K, hll_build, hll_merged_estimate
 from adlytics.sources.parquet import read_table
 
 REPORT_COLUMNS = ["bannerId", "guid", "domain", "date"]
@@ -106,6 +106,21 @@ def domain_distinct_banners(impressions: DataFrame) -> DataFrame:
     return count_by(views(impressions), ["domain"], "bannerId", "banners", distinct=True)
 
 
+def domain_daily_reach(impressions: DataFrame) -> DataFrame:
+    """Per day label and domain, distinct users who viewed any banner there: exact and by sketch.
+
+    One pass: the exact count shuffles on (date, domain, user) pairs, and the
+    sketch estimate is built beside it from the same pairs, so a domain
+    holding a third of all views is spread over tasks by its users.
+    """
+    pairs = views(impressions).select("date", "domain", "guid").distinct()
+    out = pairs.groupBy("date", "domain").agg(
+        F.count("guid").alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("guid").cast("bigint"), LG_CONFIG_K)).alias("users_hll"),
+    )
+    return out.orderBy(*order_columns("users", ["date", "domain"]))
+
+
 def domain_text(impressions: DataFrame) -> DataFrame:
     """Each distinct stored domain value beside its UTF-8 text."""
     return impressions.select("domain").distinct().select("domain", decode_text("domain").alias("domain_text"))
@@ -188,6 +203,10 @@ def domain_distinct_banners_at(spark: SparkSession, root: str) -> DataFrame:
     return domain_distinct_banners(_impressions(spark, root))
 
 
+def domain_daily_reach_at(spark: SparkSession, root: str) -> DataFrame:
+    return domain_daily_reach(_impressions(spark, root))
+
+
 def domain_text_at(spark: SparkSession, root: str) -> DataFrame:
     return domain_text(_impressions(spark, root))
 
@@ -315,3 +334,8 @@ UNION ALL SELECT 'banners_by_domain', count(*) FROM (SELECT DISTINCT domain FROM
 ALL_IMPRESSIONS_SQL = "SELECT bannerId, guid, domain, click_or_view, time, date FROM impressions"
 
 FEBRUARY_DAILY_VIEWS_SQL = f"SELECT * FROM ({BANNER_DAILY_VIEWS_SQL}) WHERE starts_with(date, '2019_02')"
+
+DOMAIN_DAILY_REACH_SQL = f"""
+SELECT date, domain, count(DISTINCT guid) AS users, count(DISTINCT guid) AS users_hll FROM {_VIEWS}
+GROUP BY date, domain ORDER BY users DESC, date ASC NULLS FIRST, domain ASC NULLS FIRST
+"""

@@ -82,6 +82,7 @@ SKETCHED = [
     ("banner_monthly_reach_hll", imp.banner_monthly_reach_hll_at, imp.BANNER_MONTHLY_DISTINCT_USERS_SQL),
     ("banner_reach_hll", partial(reach.banner_reach_hll_at, start=START, end=END), reach.BANNER_REACH_EXACT_SQL.format(**RANGE)),
     ("sketch_estimates", reach.sketch_estimates_at, reach.DAILY_SKETCH_ESTIMATES_SQL),
+    ("domain_daily_reach", imp.domain_daily_reach_at, imp.DOMAIN_DAILY_REACH_SQL),
 ]
 
 
