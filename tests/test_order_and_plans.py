@@ -72,6 +72,8 @@ def test_referrer_share_scans_once(spark, data_dir):
         lambda s, r: reach.rolling_reach_at(s, r),
         lambda s, r: reach.events_with_messages_at(s, r),
         lambda s, r: imp.domain_banner_distribution_at(s, r),
+        lambda s, r: imp.domain_daily_reach_at(s, r),
+        lambda s, r: reach.retention_at(s, r),
     ],
 )
 def test_no_python_evaluation(spark, data_dir, build):
