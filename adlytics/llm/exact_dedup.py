@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm.tables import documents_at, stored
+from adlytics.llm.tables import documents_at, stored, with_ids
 from adlytics.llm.words import SPACES
 
 PRIME = (1 << 31) - 1
@@ -114,7 +114,8 @@ def _unequal(docs: DataFrame, prints: DataFrame) -> DataFrame:
     others = prints.join(groups, key).where("doc_id != first")
     others = others.select("doc_id", "first", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"), F.lit(False).alias("is_first"))
     firsts = groups.select(F.col("first").alias("doc_id"), "first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("is_first"))
-    rows = docs.join(others.unionByName(firsts), "doc_id")
+    wanted = stored(others.unionByName(firsts), "compared")
+    rows = with_ids(docs, wanted.select("doc_id")).join(wanted, "doc_id")
     rows = rows.repartition("first", "part").sortWithinPartitions("first", "part", F.col("is_first").desc())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.llm.components import connected_components
-from adlytics.llm.tables import documents_at, stored
+from adlytics.llm.tables import documents_at, stored, whole_groups, with_ids
 from adlytics.llm.words import hash_words, mix, shingle_set
 
 HASHES = 128
@@ -90,25 +90,6 @@ def spanning_links(near: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate(a), np.concatenate(b)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Rows sorted by column ``block`` as tables of whole groups, with the groups' bounds."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([rest, table]) if rest is not None else table
-        if not len(table):
-            continue
-        key = table.column("block").to_numpy()
-        bounds = np.flatnonzero(key[1:] != key[:-1]) + 1
-        if len(bounds):
-            yield table.slice(0, bounds[-1]).combine_chunks(), np.concatenate(([0], bounds))
-            rest = table.slice(bounds[-1])
-        else:
-            rest = table
-    if rest is not None:
-        yield rest.combine_chunks(), np.array([0, len(rest)])
-
-
 def _in_block_pairs(rows: DataFrame, key: Column, size: Column) -> DataFrame:
     """Copy the rows of each group so that any two meet in a ``block`` of at most about ``2 * BLOCK`` rows.
 
@@ -154,8 +135,7 @@ def _neighbours(distinct: DataFrame, least_estimate: float) -> DataFrame:
     rows = rows.repartition("block").sortWithinPartitions("block", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in _whole_groups(batches):
-            bounds = np.append(bounds, len(table)) if bounds[-1] != len(table) else bounds
+        for table, bounds in whole_groups(batches, "block"):
             ids = table.column("id").to_numpy()
             bits = np.frombuffer(b"".join(table.column("low_bits").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
             sizes = np.diff(bounds)
@@ -199,13 +179,12 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 def _confirmed(docs: DataFrame, near: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between documents of one neighbourhood whose full shingle sets are similar enough."""
     sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    rows = docs.select(F.col("doc_id").alias("id"), "text").join(near.join(sizes, "component"), "id")
+    rows = with_ids(docs, near.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id").join(near.join(sizes, "component"), "id")
     rows = _in_block_pairs(rows, F.col("component"), F.col("n")).select("block", "id", "text")
     rows = rows.repartition("block").sortWithinPartitions("block", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in _whole_groups(part for whole in batches for part in (whole.slice(at, 1000) for at in range(0, len(whole), 1000))):
-            bounds = np.append(bounds, len(table)) if bounds[-1] != len(table) else bounds
+        for table, bounds in whole_groups((whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)), "block"):
             ids = table.column("id").to_numpy()
             found = hash_words(table.column("text"), lower=True)
             a, b = [], []
