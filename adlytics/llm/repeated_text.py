@@ -36,17 +36,24 @@ def _runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _cells(hashes: np.ndarray, cells: int) -> list[np.ndarray]:
     """The cell of each hash in each row of the sketch."""
-    return [((hashes >> np.uint64(32 * row)) & np.uint64(cells - 1)).astype(np.int64) for row in range(DEPTH)]
+    return [((hashes >> np.uint64(32 * row)) & np.uint64(cells - 1)).astype(np.uint32) for row in range(DEPTH)]
 
 
-def _bits(positions: np.ndarray, size: int) -> bytes:
-    flags = np.zeros(size, dtype=bool)
-    flags[positions] = True
-    return pa.compress(np.packbits(flags).tobytes(), codec="zstd", asbytes=True)
+def _gaps(positions: np.ndarray) -> bytes:
+    """Sorted distinct positions as one byte for each gap; 255 means 255 further and no position yet."""
+    gaps = np.diff(positions, prepend=0)
+    far = gaps // 255
+    out = np.full(len(gaps) + int(far.sum()), 255, dtype=np.uint8)
+    out[np.cumsum(far + 1) - 1] = gaps % 255
+    return out.tobytes()
 
 
-def _unpacked(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, size // 8, codec="zstd", asbytes=True), dtype=np.uint8)
+def _marked(data: bytes, size: int) -> np.ndarray:
+    """The positions of ``_gaps`` as packed bits."""
+    gaps = np.frombuffer(data, dtype=np.uint8)
+    flags = np.zeros(size, dtype=bool)
+    flags[np.cumsum(gaps, dtype=np.int64)[gaps < 255]] = True
+    return np.packbits(flags)
 
 
 def _merged_sketch(docs: DataFrame, length: int, cells: int) -> np.ndarray:
@@ -58,17 +65,19 @@ def _merged_sketch(docs: DataFrame, length: int, cells: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, hashes, _ = _runs(hash_words(batch.column("text"), lower=False), length)
+            # Cells are gathered from small slices, as hashes and places of words take far more memory.
+            slices = [_cells(_runs(hash_words(batch.column("text").slice(at, 1000), lower=False), length)[1], cells) for at in range(0, len(batch), 1000)]
             blocks, once, twice = [], [], []
-            for row, cell in enumerate(_cells(hashes, cells)):
-                cell.sort()
+            for row in range(DEPTH):
+                cell = np.sort(np.concatenate([x[row] for x in slices])) if slices else np.zeros(0, dtype=np.uint32)
                 bounds = np.searchsorted(cell, np.arange(0, cells + 1, size))
                 for k, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
                     if lo < hi:
-                        part = cell[lo:hi] - k * size
+                        part = cell[lo:hi].astype(np.int64) - k * size
+                        again = part[1:][part[1:] == part[:-1]]
                         blocks.append(row * (cells // size) + k)
-                        once.append(_bits(part, size))
-                        twice.append(_bits(part[1:][part[1:] == part[:-1]], size))
+                        once.append(_gaps(np.unique(part)))
+                        twice.append(_gaps(np.unique(again)))
             yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(once, pa.binary()), pa.array(twice, pa.binary())], ["block", "once", "twice"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +92,8 @@ def _merged_sketch(docs: DataFrame, length: int, cells: int) -> np.ndarray:
                     if block is not None:
                         yield done()
                     block, once, twice = k, np.zeros(size // 8, dtype=np.uint8), np.zeros(size // 8, dtype=np.uint8)
-                new = _unpacked(a, size)
-                twice |= _unpacked(b, size) | (once & new)
+                new = _marked(a, size)
+                twice |= _marked(b, size) | (once & new)
                 once |= new
         if block is not None:
             yield done()
@@ -93,7 +102,7 @@ def _merged_sketch(docs: DataFrame, length: int, cells: int) -> np.ndarray:
     merged = parts.repartition("block").sortWithinPartitions("block").mapInArrow(merge, "block int, twice binary")
     out = np.zeros((DEPTH * cells // size, size // 8), dtype=np.uint8)
     for block, twice in merged.toLocalIterator():
-        out[block] = _unpacked(bytes(twice), size)
+        out[block] = np.frombuffer(pa.decompress(bytes(twice), size // 8, codec="zstd", asbytes=True), dtype=np.uint8)
     return out.reshape(DEPTH, cells // 8)
 
 
