@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -63,12 +65,37 @@ def shortest_pack_first(histogram: dict[int, int], size: int) -> list[tuple[int,
     return placed
 
 
+_TO_SPACE = bytes(32 if b in SPACES else b for b in range(256))
+_CLOSING_MARKS = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?= )")
+
+
+def _units(text: bytes) -> list[bytes]:
+    """Words in lower case, with the marks that close them apart: the tokenizer encodes these on their own.
+
+    Texts that may hold the tokenizer's special tokens are only split at white space.
+    """
+    text = text.translate(_TO_SPACE)
+    if b"<|" in text:
+        return text.split(b" ")
+    return _CLOSING_MARKS.sub(rb" \1", text.lower()).split(b" ")
+
+
+def _encoded(tokenizer: Any, units: list[bytes]) -> list[bytes]:
+    """The ids of each unit, from encoding them all as one text and cutting it where they begin."""
+    texts = [x.decode("utf-8", "replace") for x in units]
+    found = tokenizer.encode(" ".join(texts), add_special_tokens=False)
+    begins = np.cumsum([0] + [len(x) + 1 for x in texts])
+    cuts = 4 * np.searchsorted(np.fromiter((a for a, _ in found.offsets), dtype=np.int64, count=len(found.ids)), begins)
+    ids = np.array(found.ids, dtype="<u4").tobytes()
+    return [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's token ids and an end id, cut into pieces of at most ``size``.
 
-    The tokenizer must treat words between white space independently, so each
-    distinct word is encoded once per task. Null text counts as empty: one
-    piece with just the end id. Returns ``doc_id, start, length, doc_tokens``
+    The tokenizer must lower-case texts and treat letters, marks and words between
+    white space independently, so each distinct one is encoded once per task.
+    Null text counts as empty: one piece with just the end id. Returns ``doc_id, start, length, doc_tokens``
     and ``ids``, little-endian unsigned 32-bit integers.
     """
 
@@ -83,13 +110,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, id_col: str =
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
-                texts = [x.as_py().translate(_TO_SPACE).split(b" ") for x in batch.column("raw")]
+                texts = [_units(x.as_py()) for x in batch.column("raw")]
                 new = [x for x in set().union(*texts) if x not in known]
                 if len(known) + len(new) > CACHED_WORDS:
                     known.clear()
                     new = list(set().union(*texts))
-                encoded = tokenizer.encode_batch([x.decode("utf-8", "replace") for x in new], add_special_tokens=False)
-                known.update(zip(new, (np.array(x.ids, dtype="<u4").tobytes() for x in encoded), strict=True))
+                for k in range(0, len(new), 200):
+                    known.update(zip(new[k : k + 200], _encoded(tokenizer, new[k : k + 200]), strict=True))
                 ids, starts, lengths, totals, data = [], [], [], [], []
                 for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                     tokens = b"".join([*map(known.__getitem__, words), end])
@@ -107,9 +134,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, id_col: str =
     return raw.mapInArrow(run, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 
-_TO_SPACE = bytes(32 if b in SPACES else b for b in range(256))
-
-
 def packed(pieces: DataFrame, size: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with columns ``doc_id, start, length``.
 
