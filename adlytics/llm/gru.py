@@ -22,7 +22,11 @@ def start_weights(classes: int, share: np.ndarray, seed: int = 5) -> list[np.nda
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _step(weights: list[np.ndarray], given: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -33,11 +37,15 @@ def _step(weights: list[np.ndarray], given: np.ndarray, h: np.ndarray) -> tuple[
     return n + z * (h - n), z, r, n
 
 
-def _log_softmax(h: np.ndarray, weights: list[np.ndarray]) -> np.ndarray:
-    out = h @ weights[3] + weights[4]
-    out -= out.max(axis=1, keepdims=True)
-    out -= np.log(np.exp(out).sum(axis=1, keepdims=True))
-    return out
+def _odds(h: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of all classes' outputs and their sums, without overflow."""
+    out = h @ weights[3]
+    out += weights[4]
+    # State lies between -1 and 1, so outputs only need a shift if the weights are very large.
+    if np.abs(weights[3]).sum(axis=0).max() + np.abs(weights[4]).max() > 60:
+        out -= out.max(axis=1, keepdims=True)
+    np.exp(out, out=out)
+    return out, out.sum(axis=1)
 
 
 def in_lanes(codes: np.ndarray, bounds: np.ndarray, end: int, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,7 +78,7 @@ def train(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndarray, end:
     weights = [w.copy() for w in weights]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     places, given, lengths = in_lanes(codes, bounds, end, LANES)
-    h, classes, update = np.zeros((places.shape[1], UNITS), dtype=np.float32), weights[3].shape[1], 0
+    h, update = np.zeros((places.shape[1], UNITS), dtype=np.float32), 0
     for at in range(0, len(places), WINDOW):
         active = int((lengths > at).sum())
         h, window, steps = h[:active], places[at : at + WINDOW, :active], []
@@ -83,7 +91,8 @@ def train(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndarray, end:
         real = (window >= 0).ravel()
         target = codes[window.ravel()]
         outs = np.concatenate([s[4] for s in steps])
-        wrong = np.exp(_log_softmax(outs, weights))
+        wrong, total = _odds(outs, weights)
+        wrong /= total[:, None]
         wrong[np.arange(len(wrong)), target] -= 1
         wrong *= (real / max(real.sum(), 1)).astype(np.float32)[:, None]
         from_out = (wrong @ weights[3].T).reshape(len(window), active, UNITS)
@@ -101,9 +110,10 @@ def train(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndarray, end:
             inputs.append((c, np.concatenate((gates, dn), axis=1)))
             back = (back * z + drh * r + gates @ weights[1].T) * (c != end)[:, None]
         c, d = np.concatenate([x[0] for x in inputs]), np.concatenate([x[1] for x in inputs])
-        chosen = np.zeros((classes, len(c)), dtype=np.float32)
-        chosen[c, np.arange(len(c))] = 1
-        grads[0] = chosen @ d
+        order = np.argsort(c.astype(np.uint8), kind="stable")
+        used, first_at = np.unique(c[order], return_index=True)
+        grads[0] = np.zeros_like(weights[0])
+        grads[0][used] = np.add.reduceat(d[order], first_at, axis=0)
         update += 1
         for w, g, m, v in zip(weights, grads, first, second, strict=True):
             m += 0.1 * (g - m)
@@ -126,6 +136,7 @@ def log_likelihood(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndar
             hidden.append(h)
             rows.append(row)
         row = np.concatenate(rows)
-        score[row] = _log_softmax(np.concatenate(hidden), weights)[np.arange(len(row)), codes[row]]
+        odds, sums = _odds(np.concatenate(hidden), weights)
+        score[row] = np.log(np.maximum(odds[np.arange(len(row)), codes[row]], 1e-37) / sums)
     total = np.concatenate(([0.0], np.cumsum(score[:-1])))
     return total[bounds[1:]] - total[bounds[:-1]]
