@@ -26,6 +26,8 @@ REVISIT_BYTES = 1000
 # Records that lie closer are read together, up to this many bytes at a time.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+# An index is small beside its records, so tasks are dealt by the bytes they will read.
+TASK_BYTES = 32 << 20
 
 INDEX_SCHEMA = "page_id bigint, url string, file string, offset bigint, length bigint, payload_digest string, record_type string"
 
@@ -160,7 +162,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     group = []
                 group += [row] if row else []
 
-    ranges = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    ranges = index.select("file", "offset", "length").repartitionByRange(size // TASK_BYTES + 1, "file", "offset")
+    ranges = ranges.sortWithinPartitions("file", "offset")
     return ranges.mapInArrow(run, "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary")
 
 
