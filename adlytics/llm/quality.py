@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm.tables import documents_at
+from adlytics.llm.tables import documents_at, stored
 from adlytics.llm.words import hash_runs, hash_words, text_buffer
 
 FEATURES = (
@@ -97,8 +97,26 @@ def fit_discriminant(count: np.ndarray, total: np.ndarray, square: np.ndarray) -
     return Discriminant(means, np.array(factors), np.array(constants))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> Discriminant:
-    """Learn from all ``(doc_id, text)`` rows that ``labels`` marks 0 or 1; other labels are left out.
+def statistics(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``values`` of ``text_statistics`` for each ``(doc_id, text)`` row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
+                values = pa.array(text_statistics(batch.column("text")).ravel())
+                rows = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(FEATURES), values)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), rows], ["doc_id", "values"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, values array<double>")
+
+
+def _rows(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("values").flatten().to_numpy().reshape(-1, len(FEATURES))
+
+
+def train_quality(found: DataFrame, labels: DataFrame, label_col: str = "quality") -> Discriminant:
+    """Learn from the ``statistics`` rows that ``labels`` marks 0 or 1; other labels are left out.
 
     Tasks pass on sums and products of statistics, never rows.
     """
@@ -108,17 +126,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, 1 + size + size * size))
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                x, label = text_statistics(batch.column("text")), batch.column("label").to_numpy()
-                for k in (0, 1):
-                    y = x[label == k]
-                    sums[k] += np.concatenate(([len(y)], y.sum(axis=0), (y.T @ y).ravel()))
+        for batch in batches:
+            x, label = _rows(batch), batch.column("label").to_numpy()
+            for k in (0, 1):
+                y = x[label == k]
+                sums[k] += np.concatenate(([len(y)], y.sum(axis=0), (y.T @ y).ravel()))
         place = np.arange(sums.size, dtype=np.int32)
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel())], ["place", "value"])
 
-    rows = docs.join(marked, "doc_id").select("text", "label").mapInArrow(run, "place int, value double")
+    rows = found.join(marked, "doc_id").select("values", "label").mapInArrow(run, "place int, value double")
     sums = np.zeros(2 * (1 + size + size * size))
     for place, value in rows.groupBy("place").agg(F.sum("value")).collect():
         sums[place] = value
@@ -126,16 +142,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
     return fit_discriminant(sums[:, 0], sums[:, 1 : 1 + size], sums[:, 1 + size :].reshape(2, size, size))
 
 
-def score_quality(docs: DataFrame, model: Discriminant) -> DataFrame:
-    """``doc_id, score`` of each ``(doc_id, text)`` row; the score rises with quality from 0 to 1."""
+def score_quality(found: DataFrame, model: Discriminant) -> DataFrame:
+    """``doc_id, score`` of each ``statistics`` row; the score rises with quality from 0 to 1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.scores(text_statistics(batch.column("text"))))], ["doc_id", "score"])
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.scores(_rows(batch)))], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
+    return found.select("doc_id", "values").mapInArrow(run, "doc_id bigint, score double")
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:
@@ -149,9 +163,8 @@ def document_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     Null text counts as empty and gets a score as well. Returns ``doc_id,
     held_out, score`` and ``predicted``, which is 1 from a score of 0.7 on.
     """
-    docs = documents_at(docs, id_col, text_col)
-    model = train_quality(docs.where(~is_held_out()), labels.where(~is_held_out()))
-    scored = score_quality(docs, model)
+    found = stored(statistics(documents_at(docs, id_col, text_col)), "statistics")
+    scored = score_quality(found, train_quality(found.where(~is_held_out()), labels.where(~is_held_out())))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
 
 

@@ -22,26 +22,31 @@ from adlytics.llm.tables import stored
 SEQUENCE = 2048
 
 
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids. Ids grow with the corpus, so they are never broadcast."""
+    return docs.join(ids.select("doc_id").hint("merge"), "doc_id", "left_semi")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     found = document_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return docs.join(found.where("predicted = 1").select("doc_id"), "doc_id", "left_semi")
+    return _only(docs, found.where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return _only(docs, exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return _only(docs, near_duplicates(docs).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Order all documents so that every source has its target share throughout."""
     places = stored(mixed(docs, tempered_weights(docs)).select("doc_id", "slot", "start"), "mix")
-    return docs.join(places, "doc_id").orderBy("slot", "start", "doc_id").select(*docs.columns)
+    return docs.join(places.hint("merge"), "doc_id").orderBy("slot", "start", "doc_id").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
