@@ -50,8 +50,9 @@ def wall_clock(seconds: ColumnOrName, tz: str = "UTC") -> Column:
 
 def date_and_time_parts(seconds: ColumnOrName, tz: str = "UTC") -> tuple[Column, Column]:
     """Calendar date ``yyyy-MM-dd`` and time of day ``HH:mm:ss`` in zone ``tz``."""
-    local = wall_clock(seconds, tz)
-    return F.date_format(local, "yyyy-MM-dd"), F.date_format(local, "HH:mm:ss")
+    # As text, because date_format would move the time into the session's zone and back.
+    local = wall_clock(seconds, tz).cast("string")
+    return F.substring(local, 1, 10), F.substring(local, 12, 8)
 
 
 def business_day(seconds: ColumnOrName, tz: str = "UTC", start_hour: int = 6) -> Column:

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from adlytics.session import shared_work_dir
 
-# Above this k the top-k operator's per-task buffer could grow too large, so
-# the cut is taken from distributed ranks instead.
-MAX_BUFFERED_TOP_K = 100_000
-
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -71,19 +67,14 @@ def with_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", num_pa
 def top_k(df: DataFrame, measure: str, keys: list[str], k: int | None = -1, rank_col: str | None = None) -> DataFrame:
     """The first ``k`` rows by ``measure`` descending, ties by ``keys``; ``-1`` or None keeps all.
 
-    With ``rank_col``, each kept row also gets its 1-based position.
+    With ``rank_col``, each kept row also gets its 1-based position. For a cut
+    too large for one task, filter on the rank that ``with_rank`` gives.
     """
     order = order_columns(measure, keys)
-    keep_all = k is None or k < 0
-    if not keep_all and k <= MAX_BUFFERED_TOP_K:
-        cut = df.orderBy(*order).limit(k)
-        if rank_col is None:
-            return cut
-        # At most k rows, already gathered by the top-k operator.
-        return cut.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint")).orderBy(rank_col)
-    if rank_col is None and keep_all:
-        return df.orderBy(*order)
-    ranked = with_rank(df, order, rank_col or "_rank")
-    if not keep_all:
-        ranked = ranked.where(F.col(rank_col or "_rank") <= k)
-    return ranked if rank_col else ranked.drop("_rank")
+    if k is None or k < 0:
+        return with_rank(df, order, rank_col) if rank_col else df.orderBy(*order)
+    cut = df.orderBy(*order).limit(k)
+    if rank_col is None:
+        return cut
+    # At most k rows, already gathered by the top-k operator.
+    return cut.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint")).orderBy(rank_col)

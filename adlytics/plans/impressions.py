@@ -15,7 +15,7 @@ from adlytics.operators.aggregate import count_banner_by, count_by, reaggregate
 from adlytics.operators.filters import filter_views
 from adlytics.operators.order import order_columns, top_k, with_rank
 from adlytics.operators.project import derive_column, project_columns
-from adlytics.operators.sketches import LG_CONFIG_K, hll_build, hll_merged_estimate
+from adlytics.operators.sketches import hll_build, hll_count, hll_merged_estimate
 from adlytics.sources.parquet import read_table
 
 REPORT_COLUMNS = ["bannerId", "guid", "domain", "date"]
@@ -116,7 +116,7 @@ def domain_daily_reach(impressions: DataFrame) -> DataFrame:
     pairs = views(impressions).select("date", "domain", "guid").distinct()
     out = pairs.groupBy("date", "domain").agg(
         F.count("guid").alias("users"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("guid").cast("bigint"), LG_CONFIG_K)).alias("users_hll"),
+        hll_count("guid").alias("users_hll"),
     )
     return out.orderBy(*order_columns("users", ["date", "domain"]))
 

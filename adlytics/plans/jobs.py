@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.operators.order import order_columns
-from adlytics.operators.sketches import LG_CONFIG_K
+from adlytics.operators.sketches import hll_count
 from adlytics.plans import impressions as imp
 from adlytics.plans import pageviews as pv
 from adlytics.plans.reach import compact_sketches, daily_reach_from_sketches, validate_range
 from adlytics.session import build_session, fresh_path
 from adlytics.sinks.parquet import write_report
-from adlytics.sources.parquet import scan_dated_folders, scan_day_range, scan_parquet
+from adlytics.sources.parquet import read_sketch_table, scan_dated_folders, scan_day_range, scan_parquet
 
 
 def _row_counts(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
@@ -94,7 +94,7 @@ def banner_reach_job(
     pairs = events.select("bannerId", "guid").distinct()
     reach = pairs.groupBy("bannerId").agg(
         F.count("guid").alias("exact_users"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("guid").cast("bigint"), LG_CONFIG_K)).alias("hll_users"),
+        hll_count("guid").alias("hll_users"),
     )
     reach = reach.orderBy(*order_columns("exact_users", ["bannerId"]))
     daily = daily_reach_from_sketches(sketch_table, lo, hi) if sketch_table is not None else None
@@ -110,7 +110,8 @@ def compact_sketch_table(spark: SparkSession, sketches: DataFrame, output_path:
     a partial write. Every reach answer is unchanged, since union is exact
     and idempotent. A failed run leaves the old table in use and an
     uncommitted folder behind; run again with a new ``output_path``.
-    Returns the new table.
+    Ingestion may go on into the new folder: the table also shows the batches
+    that arrive there later. Returns the new table.
     """
     compact_sketches(sketches).write.mode("errorifexists").parquet(output_path)
     if table_name is not None:
@@ -119,8 +120,8 @@ def compact_sketch_table(spark: SparkSession, sketches: DataFrame, output_path:
             spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{quoted}'")
             spark.catalog.refreshTable(table_name)
         else:
-            spark.catalog.createTable(table_name, path=output_path, source="parquet")
-    return spark.read.parquet(output_path)
+            spark.catalog.createTable(table_name, path=output_path, source="parquet", recursiveFileLookup="true")
+    return read_sketch_table(spark, output_path)
 
 
 # Entry points over a data root; outputs go under the shared work folder.
@@ -130,6 +131,13 @@ def pageview_reports_job_at(spark: SparkSession, root: str, output_root: str | N
     return pageview_reports_job(spark, f"{root.rstrip('/')}/pageviews.parquet", output_root or fresh_path(spark, "pageview-reports"))
 
 
+def print_report(df: DataFrame) -> None:
+    """Print every row, tab-separated, with the column names first."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None) -> int:
     """``python -m adlytics.plans.jobs reach --store PATH --start D --end D [--sketches PATH]``."""
     parser = argparse.ArgumentParser(prog="adlytics")
@@ -162,9 +170,9 @@ def main(argv: list[str] | None = None) -> int:
             if daily is not None:
                 write_report(daily, f"{args.output.rstrip('/')}/banner_daily_reach")
         else:
-            reach_df.show(50, truncate=False)
+            print_report(reach_df)
             if daily is not None:
-                daily.show(50, truncate=False)
+                print_report(daily)
     elif args.job == "pageviews":
         pageview_reports_job(spark, args.input, args.output).show()
     else:

@@ -118,9 +118,15 @@ def split_valid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def quarantine_messages(messages: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """The quarantined records; with a path, they are also written there, replacing it."""
-    _, bad = split_valid(messages)
+def quarantine_messages(messages: DataFrame, quarantine_path: str | None = None, valid_path: str | None = None) -> DataFrame:
+    """The quarantined records; with a path, they are also written there, replacing it.
+
+    With ``valid_path``, the readable records are passed on unchanged to that
+    folder, for the jobs that come after.
+    """
+    valid, bad = split_valid(messages)
+    if valid_path is not None:
+        valid.write.mode("overwrite").parquet(valid_path)
     if quarantine_path is not None:
         bad.write.mode("overwrite").parquet(quarantine_path)
         return messages.sparkSession.read.parquet(quarantine_path)
@@ -167,8 +173,8 @@ def late_arrivals_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_messages_at(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
-    """Quarantine the stored records, writing the table under the shared work folder by default."""
-    return quarantine_messages(_messages(spark, root), quarantine_path or fresh_path(spark, "quarantine"))
+    """Write readable records and the quarantine below the shared work folder, and return the quarantine."""
+    return quarantine_messages(_messages(spark, root), quarantine_path or fresh_path(spark, "quarantine"), fresh_path(spark, "valid-messages"))
 
 
 # What each report returns, stated in DuckDB SQL over a table named

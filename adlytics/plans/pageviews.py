@@ -52,6 +52,23 @@ def referrer_share(pageviews: DataFrame, sources: dict[str, str] | None = None)
     return counts.select(F.inline(rows))
 
 
+def referrer_share_daily(pageviews: DataFrame, sources: dict[str, str] | None = None) -> DataFrame:
+    """Per calendar day in UTC, its page views and the percentage referred by each source."""
+    sources = sources or REFERRER_SOURCES
+    refer = decode_text("refer")
+    # Counted from the epoch, so the session's time zone plays no part.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("time") / 86400).cast("int"))
+    counts = pageviews.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("views"), *[F.count_if(refer.rlike(p)).alias(f"_{name}") for name, p in sources.items()]
+    )
+    rates = [percent(F.col(f"_{name}"), F.col("views")).alias(f"{name}_rate") for name in sources]
+    return counts.select("day", "views", *rates).orderBy("day")
+
+
+def referrer_share_daily_at(spark: SparkSession, root: str) -> DataFrame:
+    return referrer_share_daily(read_table(spark, root, "pageviews"))
+
+
 def referrer_share_by_domain(pageviews: DataFrame, sources: dict[str, str] | None = None) -> DataFrame:
     """Per domain, its page views and the percentage referred by each source."""
     sources = sources or REFERRER_SOURCES
@@ -171,6 +188,13 @@ SELECT 'facebook',
 FROM pageviews
 """
 
+REFERRER_SHARE_DAILY_SQL = f"""
+SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS views,
+       CAST(count(*) FILTER (WHERE regexp_matches({_REFER}, 'google.com|com.google')) AS DOUBLE) * 100 / count(*) AS google_rate,
+       CAST(count(*) FILTER (WHERE regexp_matches({_REFER}, 'facebook.com|com.facebook')) AS DOUBLE) * 100 / count(*) AS facebook_rate
+FROM pageviews GROUP BY day ORDER BY day
+"""
+
 REFERRER_SHARE_BY_DOMAIN_SQL = f"""
 SELECT domain, count(*) AS views,
        CAST(count(*) FILTER (WHERE regexp_matches({_REFER}, 'google.com|com.google')) AS DOUBLE) * 100 / count(*) AS google_rate,

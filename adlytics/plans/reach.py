@@ -17,7 +17,7 @@ from adlytics.functions.messages import decode_message
 from adlytics.operators.filters import filter_day_range, parse_date
 from adlytics.operators.order import order_columns, top_k
 from adlytics.operators.rolling import rolling_distinct
-from adlytics.operators.sketches import LG_CONFIG_K, hll_build, hll_estimate, hll_merge, hll_merged_estimate
+from adlytics.operators.sketches import LG_CONFIG_K, hll_build, hll_count, hll_estimate, hll_merge, hll_merged_estimate
 from adlytics.operators.union import union_all
 from adlytics.sources.parquet import read_table
 
@@ -39,7 +39,7 @@ def banner_reach_hll(events: DataFrame, start: Day, end: Day, lg_k: int = LG_CON
     """
     in_range = filter_day_range(events, start, end)
     out = in_range.groupBy("bannerId").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("guid").cast("bigint"), lg_k)).alias("count")
+        hll_count("guid", lg_k).alias("count")
     )
     return out.orderBy(*order_columns("count", ["bannerId"]))
 
@@ -60,7 +60,7 @@ def reach_accuracy(events: DataFrame, start: Day, end: Day, lg_k: int = LG_CONFI
     pairs = filter_day_range(events, start, end).select("bannerId", "guid").distinct()
     out = pairs.groupBy("bannerId").agg(
         F.count("guid").alias("exact"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("guid").cast("bigint"), lg_k)).alias("estimate"),
+        hll_count("guid", lg_k).alias("estimate"),
     )
     rel = F.try_divide(F.abs(F.col("estimate") - F.col("exact")).cast("double"), F.col("exact").cast("double"))
     return out.withColumn("rel_error", rel).orderBy(*order_columns("exact", ["bannerId"]))

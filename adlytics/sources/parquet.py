@@ -109,3 +109,8 @@ def read_report(spark: SparkSession, path: str, measure: str, keys: list[str], t
     df = spark.read.parquet(path)
     ordered = df.orderBy(*order_columns(measure, keys))
     return ordered.select([decode_text(c).alias(c) if c in text_columns else F.col(c) for c in df.columns])
+
+
+def read_sketch_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The Parquet sketch table as (day, bannerId, guid_hll) rows, from compacted files and later batches alike."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(table_path).select("day", "bannerId", "guid_hll")

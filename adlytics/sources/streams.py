@@ -11,15 +11,16 @@ def kafka_messages(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
-    fail_on_data_loss: bool = False,
+    fail_on_data_loss: bool = True,
     starting_offsets: str | None = None,
     max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A stream of the records of one Kafka topic.
 
-    Lost offsets are tolerated by default, and without ``starting_offsets`` a
-    new query starts at the latest offset. Needs the Spark Kafka connector on
+    A query stops if records expired before it read them, unless
+    ``fail_on_data_loss`` is false. Without ``starting_offsets`` a new query
+    starts at the latest offset. Needs the Spark Kafka connector on
     the classpath.
     """
     reader = (
@@ -43,9 +44,10 @@ def file_messages(
     """A stream of message records stored as Parquet files in ``folder``.
 
     The schema is declared, as a file stream requires; new files are picked
-    up as they land. ``file_glob`` keeps only files whose names match it.
+    up as they land, however old they are: archived files keep their dates.
+    ``file_glob`` keeps only files whose names match it.
     """
-    reader = spark.readStream.schema(schemas.MESSAGES)
+    reader = spark.readStream.schema(schemas.MESSAGES).option("maxFileAge", "36500d")
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:

@@ -28,6 +28,7 @@ from adlytics.plans.messages import validation_reason
 from adlytics.plans.reach import decoded_events
 from adlytics.session import fresh_path
 from adlytics.sinks.jdbc import append_jdbc
+from adlytics.sources.parquet import read_sketch_table
 from adlytics.sources.streams import file_messages, file_messages_at
 
 DEFAULT_TRIGGER = "1 hour"
@@ -76,9 +77,9 @@ def start_event_ingest(
 def sketch_batch_writer(table_path: str | None = None, jdbc: dict | None = None, lg_k: int = LG_CONFIG_K) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that sketches one micro-batch and appends it.
 
-    With ``table_path``, batch ``n`` is written to ``<table_path>/batch=n``,
-    replaced whole if the batch is retried, so the table gets each batch
-    exactly once. With ``jdbc`` (url, table, user, password, driver), rows are
+    With ``table_path``, each batch is written to a folder named by the
+    streaming query's id and the batch's number, and replaced whole if it is
+    retried. The table gets each batch exactly once, from any number of queries. With ``jdbc`` (url, table, user, password, driver), rows are
     appended to a database table.
     """
     if (table_path is None) == (jdbc is None):
@@ -87,7 +88,8 @@ def sketch_batch_writer(table_path: str | None = None, jdbc: dict | None = None,
     def write(batch: DataFrame, batch_id: int) -> None:
         sketches = hll_build(batch, ["day", "bannerId"], lg_k=lg_k).select("day", "bannerId", "guid_hll")
         if table_path is not None:
-            sketches.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch={batch_id}")
+            query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "manual"
+            sketches.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch={query}-{batch_id}")
         else:
             append_jdbc(sketches, **jdbc)
 
@@ -151,11 +153,6 @@ def read_event_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(schemas.BANNER_EVENTS).parquet(store_path)
 
 
-def read_sketch_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The Parquet sketch table as (day, bannerId, guid_hll) rows."""
-    return spark.read.parquet(table_path).select("day", "bannerId", "guid_hll")
-
-
 def backfill_event_store(
     spark: SparkSession,
     messages_folder: str,

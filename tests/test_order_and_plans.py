@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from adlytics.operators import order
 from adlytics.operators.order import order_columns, top_k, with_rank
 from adlytics.plans import impressions as imp
 from adlytics.plans import pageviews as pv
@@ -23,8 +22,7 @@ def test_rank_is_gapless_across_many_partitions(spark):
     assert [(r.m, r.k) for r in ranked] == expected
 
 
-def test_large_k_uses_distributed_ranks(spark, monkeypatch):
-    monkeypatch.setattr(order, "MAX_BUFFERED_TOP_K", 10)
+def test_cut_with_ranks(spark):
     df = spark.range(0, 300).select((F.col("id") % 7).alias("m"), F.col("id").alias("k"))
     cut = top_k(df, "m", ["k"], 50, rank_col="rank").collect()
     assert len(cut) == 50 and [r["rank"] for r in cut] == list(range(1, 51))
