@@ -1,5 +1,8 @@
 """A small gated recurrent network over class codes, in numpy.
 
+The output has two levels: the group of the next code, then the code within its
+group. Each word needs two small softmaxes instead of one over all codes.
+
 Documents run side by side in lanes. State starts at zero with each document
 and is carried from window to window until its end.
 """
@@ -12,13 +15,21 @@ UNITS = 32
 WINDOW = 24
 LANES = 128
 RATE = 0.01
+# Codes in a group of the output; the number of codes must be a multiple of it.
+MEMBERS = 16
 
 
 def start_weights(classes: int, share: np.ndarray, seed: int = 5) -> list[np.ndarray]:
-    """Input, recurrent gate, recurrent candidate and output weights, and the output bias at the classes' log shares."""
+    """Input, recurrent gate and recurrent candidate weights, then weights and bias of groups and of their members.
+
+    The biases start at the logs of the codes' shares.
+    """
     rng = np.random.default_rng(seed)
     draw = lambda *shape: (rng.normal(size=shape) / np.sqrt(UNITS)).astype(np.float32)
-    return [draw(classes, 3 * UNITS), draw(UNITS, 2 * UNITS), draw(UNITS, UNITS), draw(UNITS, classes) * np.float32(0.1), np.log(share + 1e-6).astype(np.float32)]
+    by_group = (share + 1e-6).reshape(-1, MEMBERS)
+    groups, small = len(by_group), np.float32(0.1)
+    recurrent = [draw(classes, 3 * UNITS), draw(UNITS, 2 * UNITS), draw(UNITS, UNITS)]
+    return [*recurrent, draw(UNITS, groups) * small, np.log(by_group.sum(axis=1)).astype(np.float32), draw(groups, UNITS, MEMBERS) * small, np.log(by_group).astype(np.float32)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -29,23 +40,59 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _step(weights: list[np.ndarray], given: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    x = weights[0][given]
-    gates = _sigmoid(x[:, : 2 * UNITS] + h @ weights[1])
-    z, r = gates[:, :UNITS], gates[:, UNITS:]
-    n = np.tanh(x[:, 2 * UNITS :] + (r * h) @ weights[2])
-    return n + z * (h - n), z, r, n
-
-
-def _odds(h: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The exponentials of all classes' outputs and their sums, without overflow."""
-    out = h @ weights[3]
-    out += weights[4]
+def _step(weights: list[np.ndarray], x: np.ndarray, h: np.ndarray, z_r: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The next state, from the input's part ``x``. Gates go to ``z_r`` and candidates to ``n``."""
+    np.matmul(h, weights[1], out=z_r)
+    z_r += x[:, : 2 * UNITS]
+    _sigmoid(z_r)
+    np.matmul(z_r[:, UNITS:] * h, weights[2], out=n)
+    n += x[:, 2 * UNITS :]
+    np.tanh(n, out=n)
+    new = h - n
+    new *= z_r[:, :UNITS]
+    new += n
+    return new
+
+
+def _chances(h: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The softmax of one level of the output."""
+    out = h @ weights
+    out += bias
     # State lies between -1 and 1, so outputs only need a shift if the weights are very large.
-    if np.abs(weights[3]).sum(axis=0).max() + np.abs(weights[4]).max() > 60:
+    if (np.abs(weights).sum(axis=0) + np.abs(bias)).max() > 60:
         out -= out.max(axis=1, keepdims=True)
     np.exp(out, out=out)
-    return out, out.sum(axis=1)
+    out /= (out @ np.ones(len(bias), dtype=np.float32))[:, None]
+    return out
+
+
+def _by_group(codes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that brings codes of one group together, and each present group with its slice of that order."""
+    group = (codes // MEMBERS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(group))
+    return np.argsort(group, kind="stable"), [(g, slice(a, b)) for g, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if a < b]
+
+
+def _output_errors(weights: list[np.ndarray], h: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """How the mean loss over these states changes with each state, and with the four output weights."""
+    scale = np.float32(1 / len(h))
+
+    def level(h: np.ndarray, w: np.ndarray, b: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        wrong = _chances(h, w, b)
+        wrong[np.arange(len(h)), at] -= 1
+        wrong *= scale
+        return wrong @ w.T, h.T @ wrong, wrong.sum(axis=0)
+
+    order, groups = _by_group(target)
+    h, target = h[order], target[order]
+    back, of_groups, of_bias = level(h, weights[3], weights[4], target // MEMBERS)
+    of_members, of_member_bias = np.zeros_like(weights[5]), np.zeros_like(weights[6])
+    for g, part in groups:
+        more, of_members[g], of_member_bias[g] = level(h[part], weights[5][g], weights[6][g], target[part] % MEMBERS)
+        back[part] += more
+    out = np.empty_like(back)
+    out[order] = back
+    return out, [of_groups, of_bias, of_members, of_member_bias]
 
 
 def in_lanes(codes: np.ndarray, bounds: np.ndarray, end: int, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,39 +128,43 @@ def train(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndarray, end:
     h, update = np.zeros((places.shape[1], UNITS), dtype=np.float32), 0
     for at in range(0, len(places), WINDOW):
         active = int((lengths > at).sum())
-        h, window, steps = h[:active], places[at : at + WINDOW, :active], []
-        for row in window:
-            c = np.where(row >= 0, given[row], end)
-            h = h * (c != end)[:, None]
-            new, z, r, n = _step(weights, c, h)
-            steps.append((h, z, r, n, new, c))
-            h = new
-        real = (window >= 0).ravel()
-        target = codes[window.ravel()]
-        outs = np.concatenate([s[4] for s in steps])
-        wrong, total = _odds(outs, weights)
-        wrong /= total[:, None]
-        wrong[np.arange(len(wrong)), target] -= 1
-        wrong *= (real / max(real.sum(), 1)).astype(np.float32)[:, None]
-        from_out = (wrong @ weights[3].T).reshape(len(window), active, UNITS)
-        grads = [None, np.zeros_like(weights[1]), np.zeros_like(weights[2]), outs.T @ wrong, wrong.sum(axis=0)]
-        back, inputs = np.zeros((active, UNITS), dtype=np.float32), []
-        for k in range(len(steps) - 1, -1, -1):
-            old, z, r, n, _, c = steps[k]
-            back = back + from_out[k]
-            dn = back * (1 - z) * (1 - n * n)
-            dz = back * (old - n) * z * (1 - z)
-            drh = dn @ weights[2].T
-            gates = np.concatenate((dz, drh * old * r * (1 - r)), axis=1)
-            grads[1] += old.T @ gates
-            grads[2] += (r * old).T @ dn
-            inputs.append((c, np.concatenate((gates, dn), axis=1)))
-            back = (back * z + drh * r + gates @ weights[1].T) * (c != end)[:, None]
-        c, d = np.concatenate([x[0] for x in inputs]), np.concatenate([x[1] for x in inputs])
+        window = places[at : at + WINDOW, :active]
+        c = np.where(window >= 0, given[window], end)
+        going = (c != end).astype(np.float32)[:, :, None]
+        x, shape = weights[0][c], (len(window), active, UNITS)
+        old, new, n = np.empty(shape, np.float32), np.empty(shape, np.float32), np.empty(shape, np.float32)
+        z_r = np.empty((*shape[:2], 2 * UNITS), np.float32)
+        h = h[:active]
+        for k in range(len(window)):
+            np.multiply(h, going[k], out=old[k])
+            new[k] = h = _step(weights, x[k], old[k], z_r[k], n[k])
+        real = np.flatnonzero(window.ravel() >= 0)
+        from_out = np.zeros((window.size, UNITS), dtype=np.float32)
+        from_out[real], of_output = _output_errors(weights, new.reshape(-1, UNITS)[real], codes[window.ravel()[real]])
+        from_out = from_out.reshape(shape)
+        # What each step needs besides the error that comes back from later steps is worked out for the whole window.
+        z, r = z_r[:, :, :UNITS], z_r[:, :, UNITS:]
+        by_n, by_z, by_r = (1 - z) * (1 - n * n), (old - n) * z * (1 - z), old * r * (1 - r)
+        to_gates, to_n = np.empty_like(z_r), np.empty_like(n)
+        gates_back, n_back = np.ascontiguousarray(weights[1].T), np.ascontiguousarray(weights[2].T)
+        back = np.zeros(shape[1:], dtype=np.float32)
+        for k in range(len(window) - 1, -1, -1):
+            back += from_out[k]
+            np.multiply(back, by_z[k], out=to_gates[k, :, :UNITS])
+            np.multiply(back, by_n[k], out=to_n[k])
+            through_n = to_n[k] @ n_back
+            np.multiply(through_n, by_r[k], out=to_gates[k, :, UNITS:])
+            back *= z[k]
+            through_n *= r[k]
+            back += through_n
+            back += to_gates[k] @ gates_back
+            back *= going[k]
+        c, to_gates, to_n = c.ravel(), to_gates.reshape(-1, 2 * UNITS), to_n.reshape(-1, UNITS)
+        grads = [np.zeros_like(weights[0]), old.reshape(-1, UNITS).T @ to_gates, (r * old).reshape(-1, UNITS).T @ to_n, *of_output]
         order = np.argsort(c.astype(np.uint8), kind="stable")
         used, first_at = np.unique(c[order], return_index=True)
-        grads[0] = np.zeros_like(weights[0])
-        grads[0][used] = np.add.reduceat(d[order], first_at, axis=0)
+        grads[0][used, : 2 * UNITS] = np.add.reduceat(to_gates[order], first_at, axis=0)
+        grads[0][used, 2 * UNITS :] = np.add.reduceat(to_n[order], first_at, axis=0)
         update += 1
         for w, g, m, v in zip(weights, grads, first, second, strict=True):
             m += 0.1 * (g - m)
@@ -126,17 +177,25 @@ def log_likelihood(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndar
     """The natural log probability of each document's codes."""
     places, given, lengths = in_lanes(codes, bounds, end, 4 * LANES)
     h, score = np.zeros((places.shape[1], UNITS), dtype=np.float32), np.zeros(len(codes) + 1)
+    z_r, n = np.empty((len(h), 2 * UNITS), np.float32), np.empty_like(h)
     for at in range(0, len(places), WINDOW):
         hidden, rows = [], []
         for t in range(at, min(at + WINDOW, len(places))):
             active = int((lengths > t).sum())
             row = places[t, :active]
             c = given[row]
-            h = _step(weights, c, h[:active] * (c != end)[:, None])[0]
+            h = h[:active] * (c != end)[:, None]
+            h = _step(weights, weights[0][c], h, z_r[:active], n[:active])
             hidden.append(h)
             rows.append(row)
-        row = np.concatenate(rows)
-        odds, sums = _odds(np.concatenate(hidden), weights)
-        score[row] = np.log(np.maximum(odds[np.arange(len(row)), codes[row]], 1e-37) / sums)
+        row, h_all = np.concatenate(rows), np.concatenate(hidden)
+        order, groups = _by_group(codes[row])
+        row, h_all = row[order], h_all[order]
+        target, each = codes[row], np.arange(len(row))
+        chance = _chances(h_all, weights[3], weights[4])[each, target // MEMBERS]
+        score[row] = np.log(np.maximum(chance, 1e-37))
+        for g, part in groups:
+            chance = _chances(h_all[part], weights[5][g], weights[6][g])[each[: part.stop - part.start], target[part] % MEMBERS]
+            score[row[part]] += np.log(np.maximum(chance, 1e-37))
     total = np.concatenate(([0.0], np.cumsum(score[:-1])))
     return total[bounds[1:]] - total[bounds[:-1]]
