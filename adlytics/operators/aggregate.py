@@ -80,6 +80,16 @@ def percent_of_total(df: DataFrame, key: str, count_col: str = "views", rate_col
     return grouped.select(key, count_col, percent(F.col(count_col), total).alias(rate_col))
 
 
+def with_group_total(report: DataFrame, key: str, measure: str, out: str) -> DataFrame:
+    """Add the sum of ``measure`` over all rows of the same ``key``; nulls are one key.
+
+    The totals are joined rather than taken over a window, so the rows of one
+    key need not all go to one task.
+    """
+    totals = report.groupBy(F.col(key).alias("_key")).agg(F.sum(measure).alias(out))
+    return report.join(totals, report[key].eqNullSafe(totals["_key"])).drop("_key")
+
+
 def reaggregate(report: DataFrame, keys: list[str], measure: str, rows_col: str = "days") -> DataFrame:
     """Roll a report up to coarser ``keys``: its row count and the sum of ``measure``."""
     out = report.groupBy(*keys).agg(F.count(F.lit(1)).alias(rows_col), F.sum(measure).cast("bigint").alias(measure))

@@ -7,17 +7,22 @@ the part not yet covered is new, so each user-day contributes one interval
 event; summing events per (key, day) and a running sum over days gives the
 exact number of distinct users per trailing window.
 
-Work per row is constant: one shuffle on (key, user, day), a window over one
-user's few days, an aggregation to one row per (key, day), and a window over
-one key's days, which are calendar days and so bounded in number.
+One shuffle on (key, user) gathers each user's distinct days, which the calendar
+bounds; the events made from them are added up to one row per (key, day) before
+they are shuffled, and the running sum goes over one key's days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def user_days(df: DataFrame, key: str, user: str = "guid", day: str = "day") -> DataFrame:
+    """Per (key, user), the distinct non-null days in order, as ``_days``."""
+    return df.where(F.col(day).isNotNull()).groupBy(key, user).agg(F.sort_array(F.collect_set(day)).alias("_days"))
+
+
 def rolling_distinct(
     df: DataFrame, key: str, user: str = "guid", day: str = "day", width: int = 7, out: str = "users"
 ) -> DataFrame:
@@ -26,24 +31,18 @@ def rolling_distinct(
     One row per (day, key) present in ``df`` (rows with a null day are
     ignored; a null key is its own group).
     """
-    seen_all = df.where(F.col(day).isNotNull()).select(key, user, day).distinct()
-    seen = seen_all.where(F.col(user).isNotNull())
-    prev = F.lag(day).over(Window.partitionBy(key, user).orderBy(day))
-    start = F.when(prev.isNull(), F.col(day)).otherwise(F.greatest(F.col(day), F.date_add(prev, width)))
-    stop = F.date_add(F.col(day), width)
-    intervals = seen.select(key, start.alias("_start"), stop.alias("_stop"))
-    # Each user-day emits its +1 and -1 events from the same row.
-    events = intervals.select(
-        key,
-        F.inline(
-            F.array(
-                F.struct(F.col("_start").alias(day), F.lit(1).alias("_delta"), F.lit(False).alias("_present")),
-                F.struct(F.col("_stop").alias(day), F.lit(-1).alias("_delta"), F.lit(False).alias("_present")),
-            )
-        ),
+    days = user_days(df, key, user, day)
+
+    def events(at: Column, i: Column) -> Column:
+        before = F.get("_days", i - 1)
+        start = F.when(before.isNull(), at).otherwise(F.greatest(at, F.date_add(before, width)))
+        event = lambda when, delta, present: F.struct(when.alias(day), F.lit(delta).alias("_delta"), F.lit(present).alias("_present"))
+        here = event(at, 0, True)
+        return F.when(F.col(user).isNull(), F.array(here)).otherwise(F.array(here, event(start, 1, False), event(F.date_add(at, width), -1, False)))
+
+    per_day = days.select(key, F.inline(F.flatten(F.transform("_days", events)))).groupBy(key, day).agg(
+        F.sum("_delta").alias("_delta"), F.max("_present").alias("_present")
     )
-    present = seen_all.select(key, day).distinct().select(key, day, F.lit(0).alias("_delta"), F.lit(True).alias("_present"))
-    per_day = events.unionByName(present).groupBy(key, day).agg(F.sum("_delta").alias("_delta"), F.max("_present").alias("_present"))
     running = F.sum("_delta").over(
         Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -6,12 +6,12 @@ selection, reaches the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.functions.month import with_month
 from adlytics.functions.text import decode_text
-from adlytics.operators.aggregate import count_banner_by, count_by, reaggregate
+from adlytics.operators.aggregate import count_banner_by, count_by, percent, reaggregate, with_group_total
 from adlytics.operators.filters import filter_views
 from adlytics.operators.order import order_columns, top_k, with_rank
 from adlytics.operators.project import derive_column, project_columns
@@ -93,12 +93,20 @@ def banner_monthly_reach_hll(impressions: DataFrame) -> DataFrame:
 def domain_banner_distribution(impressions: DataFrame) -> DataFrame:
     """Views per domain and banner, and each banner's share of its domain's views.
 
-    The domain total is a window over the aggregated (domain, banner) rows,
-    so a domain holding a third of all views contributes one row per banner.
+    Views are counted first, so a domain holding a third of them contributes
+    one row per banner to its total.
     """
     grouped = views(impressions).groupBy("domain", "bannerId").agg(F.count(F.lit(1)).alias("views"))
-    share = F.col("views") / F.sum("views").over(Window.partitionBy("domain"))
-    return grouped.withColumn("share", share).orderBy(*order_columns("views", ["domain", "bannerId"]))
+    totalled = with_group_total(grouped, "domain", "views", "_all")
+    return totalled.select("domain", "bannerId", "views", (F.col("views") / F.col("_all")).alias("share")).orderBy(*order_columns("views", ["domain", "bannerId"]))
+
+
+def banner_click_rate(impressions: DataFrame) -> DataFrame:
+    """Views, clicks and clicks per 100 views of each day label and banner; the rate is null without views."""
+    known = impressions.where(F.col("click_or_view").isNotNull())
+    out = known.groupBy("date", "bannerId").agg(F.count_if(~F.col("click_or_view")).alias("views"), F.count_if("click_or_view").alias("clicks"))
+    rated = out.withColumn("click_rate", percent(F.col("clicks"), F.col("views")))
+    return rated.orderBy(*order_columns("clicks", ["date", "bannerId"]))
 
 
 def domain_distinct_banners(impressions: DataFrame) -> DataFrame:
@@ -199,6 +207,10 @@ def domain_banner_distribution_at(spark: SparkSession, root: str) -> DataFrame:
     return domain_banner_distribution(_impressions(spark, root))
 
 
+def banner_click_rate_at(spark: SparkSession, root: str) -> DataFrame:
+    return banner_click_rate(_impressions(spark, root))
+
+
 def domain_distinct_banners_at(spark: SparkSession, root: str) -> DataFrame:
     return domain_distinct_banners(_impressions(spark, root))
 
@@ -289,6 +301,13 @@ GROUP BY domain, bannerId
 ORDER BY views DESC, domain ASC NULLS FIRST, bannerId ASC NULLS FIRST
 """
 
+BANNER_CLICK_RATE_SQL = """
+SELECT date, bannerId, count(*) FILTER (WHERE NOT click_or_view) AS views, count(*) FILTER (WHERE click_or_view) AS clicks,
+       100.0::DOUBLE * count(*) FILTER (WHERE click_or_view) / nullif(count(*) FILTER (WHERE NOT click_or_view), 0) AS click_rate
+FROM impressions WHERE click_or_view IS NOT NULL
+GROUP BY date, bannerId ORDER BY clicks DESC, date NULLS FIRST, bannerId NULLS FIRST
+"""
+
 DOMAIN_DISTINCT_BANNERS_SQL = f"""
 SELECT domain, count(DISTINCT bannerId) AS banners FROM {_VIEWS}
 GROUP BY domain ORDER BY banners DESC, domain ASC NULLS FIRST

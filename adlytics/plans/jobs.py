@@ -14,10 +14,12 @@ from adlytics.operators.order import order_columns
 from adlytics.operators.sketches import hll_count
 from adlytics.plans import impressions as imp
 from adlytics.plans import pageviews as pv
-from adlytics.plans.reach import compact_sketches, daily_reach_from_sketches, validate_range
+from adlytics.plans.reach import campaign_reach, compact_sketches, daily_reach_from_sketches, reach_from_sketches, validate_range
 from adlytics.session import build_session, fresh_path
 from adlytics.sinks.parquet import write_report
 from adlytics.sources.parquet import read_sketch_table, scan_dated_folders, scan_day_range, scan_parquet
+from adlytics.sources.streams import kafka_messages
+from adlytics.streaming.ingest import DEFAULT_TRIGGER, start_event_ingest, start_quarantine, start_sketch_ingest
 
 
 def _row_counts(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
@@ -101,6 +103,21 @@ def banner_reach_job(
     return reach, daily
 
 
+def campaign_reach_job(
+    spark: SparkSession, messages: DataFrame, table_path: str, checkpoint_path: str, start: str | dt.date, end: str | dt.date, banners: list[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Add newly streamed messages to a sketch table, then report a campaign's reach from it.
+
+    A rerun with the same checkpoint goes on where the last one stopped.
+    Returns the campaign's users per day and so far, and each banner's users
+    over the whole range.
+    """
+    lo, hi = validate_range(start, end)
+    start_sketch_ingest(messages, checkpoint_path, table_path=table_path, available_now=True).awaitTermination()
+    sketches = read_sketch_table(spark, table_path)
+    return campaign_reach(sketches, lo, hi, banners), reach_from_sketches(sketches, lo, hi, banners)
+
+
 def compact_sketch_table(spark: SparkSession, sketches: DataFrame, output_path: str, table_name: str | None = None) -> DataFrame:
     """Rewrite a sketch table as one unioned sketch per (day, bannerId).
 
@@ -138,8 +155,15 @@ def print_report(df: DataFrame) -> None:
         print(*row, sep="\t")
 
 
+INGESTS = {
+    "events": lambda messages, out, checkpoint, every: start_event_ingest(messages, out, checkpoint, every),
+    "sketches": lambda messages, out, checkpoint, every: start_sketch_ingest(messages, checkpoint, table_path=out, processing_time=every),
+    "quarantine": lambda messages, out, checkpoint, every: start_quarantine(messages, out, checkpoint, every),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
-    """``python -m adlytics.plans.jobs reach --store PATH --start D --end D [--sketches PATH]``."""
+    """Run the job that the first argument names; ``--help`` lists them."""
     parser = argparse.ArgumentParser(prog="adlytics")
     sub = parser.add_subparsers(dest="job", required=True)
     reach = sub.add_parser("reach", help="distinct users per banner over [start, end)")
@@ -147,6 +171,7 @@ def main(argv: list[str] | None = None) -> int:
     reach.add_argument("--start", required=True, help="first day, yyyy-MM-dd")
     reach.add_argument("--end", required=True, help="day after the last, yyyy-MM-dd")
     reach.add_argument("--sketches", help="Parquet sketch table for the per-day report")
+    reach.add_argument("--banners", type=int, nargs="+", help="with --sketches: also each of these banners' users over the whole range")
     reach.add_argument("--output", help="folder for the reports; printed when absent")
     pages = sub.add_parser("pageviews", help="page-view reports")
     pages.add_argument("--input", required=True, help="Parquet path or glob")
@@ -154,25 +179,39 @@ def main(argv: list[str] | None = None) -> int:
     banners = sub.add_parser("impressions", help="banner impression reports")
     banners.add_argument("--input", required=True, help="parent of the day folders")
     banners.add_argument("--output", required=True)
+    stream = sub.add_parser("ingest", help="stream banner messages from Kafka until stopped")
+    stream.add_argument("target", choices=INGESTS, help="what to store: decoded events, sketches or unreadable records")
+    stream.add_argument("--servers", required=True, help="Kafka bootstrap servers")
+    stream.add_argument("--topic", required=True)
+    stream.add_argument("--output", required=True, help="folder of the table to append to")
+    stream.add_argument("--checkpoint", required=True, help="folder that a restart resumes from")
+    stream.add_argument("--every", default=DEFAULT_TRIGGER, help="time between batches")
     args = parser.parse_args(argv)
 
     if args.job == "reach":
+        if args.banners and not args.sketches:
+            parser.error("--banners needs --sketches")
         try:
             validate_range(args.start, args.end)
         except ValueError as err:
             parser.error(str(err))
     spark = build_session()
     if args.job == "reach":
-        sketches = spark.read.parquet(args.sketches).select("day", "bannerId", "guid_hll") if args.sketches else None
+        sketches = read_sketch_table(spark, args.sketches) if args.sketches else None
         reach_df, daily = banner_reach_job(spark, args.store, args.start, args.end, sketches)
-        if args.output:
-            write_report(reach_df, f"{args.output.rstrip('/')}/banner_reach")
-            if daily is not None:
-                write_report(daily, f"{args.output.rstrip('/')}/banner_daily_reach")
-        else:
-            print_report(reach_df)
-            if daily is not None:
-                print_report(daily)
+        reports = {"banner_reach": reach_df}
+        if sketches is not None:
+            reports["banner_daily_reach"] = daily
+            if args.banners:
+                reports["chosen_banner_reach"] = reach_from_sketches(sketches, args.start, args.end, args.banners)
+        for name, report in reports.items():
+            if args.output:
+                write_report(report, f"{args.output.rstrip('/')}/{name}")
+            else:
+                print_report(report)
+    elif args.job == "ingest":
+        messages = kafka_messages(spark, args.servers, args.topic)
+        INGESTS[args.target](messages, args.output, args.checkpoint, args.every).awaitTermination()
     elif args.job == "pageviews":
         pageview_reports_job(spark, args.input, args.output).show()
     else:

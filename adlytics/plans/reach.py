@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from adlytics.functions.messages import decode_message
 from adlytics.operators.filters import filter_day_range, parse_date
 from adlytics.operators.order import order_columns, top_k
-from adlytics.operators.rolling import rolling_distinct
-from adlytics.operators.sketches import LG_CONFIG_K, hll_build, hll_count, hll_estimate, hll_merge, hll_merged_estimate
+from adlytics.operators.rolling import rolling_distinct, user_days
+from adlytics.operators.sketches import LG_CONFIG_K, hll_build, hll_count, hll_estimate, hll_merge, hll_merged_estimate, settled
 from adlytics.operators.union import union_all
 from adlytics.sources.parquet import read_table
 
@@ -148,19 +148,14 @@ def retention(events: DataFrame, within: int = 7) -> DataFrame:
     """Per banner and business day, its users and how many come back within ``within`` days.
 
     A user returns when the same banner reaches them again on a later day at
-    most ``within`` days on. Each user's next day comes from a window over
-    that user's distinct days of the banner (bounded by the calendar), so a
-    hot banner is spread over tasks by its users. One row per (day, bannerId)
+    most ``within`` days on. Each user's next day comes from that user's
+    distinct days of the banner (bounded by the calendar), so a hot banner is
+    spread over tasks by its users. One row per (day, bannerId)
     present; null day ignored, null banner its own group.
     """
-    seen_all = events.where(F.col("day").isNotNull()).select("bannerId", "guid", "day").distinct()
-    following = F.lead("day").over(Window.partitionBy("bannerId", "guid").orderBy("day"))
-    flagged = seen_all.select(
-        "bannerId",
-        "day",
-        "guid",
-        (F.col("guid").isNotNull() & (F.date_diff(following, F.col("day")) <= within)).alias("_back"),
-    )
+    back = lambda day, i: F.struct(day.alias("day"), (F.date_diff(F.get("_days", i + 1), day) <= within).alias("_next"))
+    seen = user_days(events, "bannerId").select("bannerId", "guid", F.inline(F.transform("_days", back)))
+    flagged = seen.withColumn("_back", F.col("guid").isNotNull() & F.col("_next"))
     out = flagged.groupBy("day", "bannerId").agg(
         F.count("guid").alias("users"), F.count_if(F.col("_back")).alias("returning")
     )
@@ -176,7 +171,7 @@ def frequency(events: DataFrame, start: Day, end: Day) -> DataFrame:
     over tasks by its users.
     """
     in_range = filter_day_range(events, start, end)
-    per_user = in_range.groupBy("bannerId", "guid").agg(F.count_distinct("day").alias("_days"))
+    per_user = user_days(in_range, "bannerId").withColumn("_days", F.size("_days"))
     user = F.col("guid").isNotNull()
     out = per_user.groupBy("bannerId").agg(
         F.count_if(user & (F.col("_days") == 1)).alias("one_day"),
@@ -228,6 +223,19 @@ def reach_from_sketches(sketches: DataFrame, start: Day, end: Day, banners: list
     return out.orderBy(*order_columns("count", ["bannerId"]))
 
 
+def campaign_reach(sketches: DataFrame, start: Day, end: Day, banners: list[int]) -> DataFrame:
+    """Users of a campaign's banners together: per business day, and from ``start`` through that day.
+
+    Each day is first merged into one sketch, so the running union sees no
+    more rows than the range has days.
+    """
+    chosen = filter_day_range(sketches, start, end).where(F.col("bannerId").isin(list(banners)))
+    daily = hll_merge(chosen, ["day"])
+    so_far = F.hll_union_agg("guid_hll").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = daily.withColumn("_so_far", so_far)
+    return out.select("day", F.hll_sketch_estimate("guid_hll").alias("users"), F.hll_sketch_estimate(settled("_so_far")).alias("reach")).orderBy("day")
+
+
 def compact_sketches(sketches: DataFrame) -> DataFrame:
     """One unioned sketch per (day, banner), the same answers in far fewer rows."""
     return hll_merge(sketches, ["day", "bannerId"])
@@ -357,6 +365,15 @@ SELECT bannerId, count(DISTINCT guid) AS exact_users, count(DISTINCT guid) AS hl
 GROUP BY bannerId ORDER BY exact_users DESC, bannerId ASC NULLS FIRST
 """
 
+CAMPAIGN_REACH_SQL = """
+, seen AS (
+  SELECT day, guid FROM (SELECT bannerId, guid, day FROM banner_events UNION ALL SELECT bannerId, guid, day FROM dated)
+  WHERE day >= DATE '{start}' AND day < DATE '{end}' AND bannerId IN ({banners})
+)
+SELECT d.day, count(DISTINCT s.guid) FILTER (WHERE s.day = d.day) AS users, count(DISTINCT s.guid) AS reach
+FROM (SELECT DISTINCT day FROM seen) AS d JOIN seen AS s ON s.day <= d.day GROUP BY d.day ORDER BY d.day
+"""
+
 DAILY_NEW_USERS_SQL = """
 WITH firsts AS (
   SELECT bannerId, guid, min(day) AS day FROM banner_events

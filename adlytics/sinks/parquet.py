@@ -31,13 +31,18 @@ def write_day_folders(df: DataFrame, parent: str, label: str = "date", mode: str
     )
 
 
-def write_event_store(df: DataFrame, root: str, mode: str = "append") -> None:
+def write_event_store(df: DataFrame, root: str, mode: str = "append", replace_days: bool = False) -> None:
     """Write rows to a ``day``-partitioned store, as the streaming ingest lays it out.
 
     A store that a stream writes is refused: readers of such a store only see
     the files in the stream's own log, so these rows would be lost to them.
+    With ``replace_days``, the days that ``df`` holds are replaced whole and all
+    others kept.
     """
     log = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_spark_metadata")
     if log.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).exists(log):
         raise ValueError(f"{root} is written by a stream; send these rows through the stream or use another store")
-    df.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(root)
+    writer = df.hint("rebalance", "day").write.mode("overwrite" if replace_days else mode)
+    if replace_days:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day").parquet(root)

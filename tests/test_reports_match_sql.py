@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from adlytics.plans import audience, upkeep
 from adlytics.plans import impressions as imp
 from adlytics.plans import messages as msg
 from adlytics.plans import pageviews as pv
@@ -23,6 +24,12 @@ EXACT = [
     ("banner_daily_distinct_users", imp.banner_daily_distinct_users_at, imp.BANNER_DAILY_DISTINCT_USERS_SQL),
     ("banner_monthly_distinct_users", imp.banner_monthly_distinct_users_at, imp.BANNER_MONTHLY_DISTINCT_USERS_SQL),
     ("domain_banner_distribution", imp.domain_banner_distribution_at, imp.DOMAIN_BANNER_DISTRIBUTION_SQL),
+    ("banner_click_rate", imp.banner_click_rate_at, imp.BANNER_CLICK_RATE_SQL),
+    ("banner_reach_by_location", audience.banner_reach_by_location_at, audience.BANNER_REACH_BY_LOCATION_SQL),
+    ("site_traffic_sources", audience.site_traffic_sources_at, audience.SITE_TRAFFIC_SOURCES_SQL),
+    ("user_visits", audience.user_visits_at, audience.USER_VISITS_SQL),
+    ("impression_cleaning_job", upkeep.impression_cleaning_job_at, upkeep.CLEAN_IMPRESSIONS_SQL),
+    ("message_offset_audit", upkeep.message_offset_audit_at, upkeep.MESSAGE_OFFSET_AUDIT_SQL),
     ("domain_distinct_banners", imp.domain_distinct_banners_at, imp.DOMAIN_DISTINCT_BANNERS_SQL),
     ("month_labels", imp.month_labels_at, imp.MONTH_LABELS_SQL),
     ("labelled", partial(imp.labelled_at, label="batch_a"), imp.LABELLED_SQL.format(label="batch_a")),
@@ -102,6 +109,8 @@ def test_report_equals_sql(spark, dataset, name, query, sql):
     got = rows(query(spark, str(root)).collect())
     want = rows(con.sql(sql).fetchall())
     same_rows(got, want)
+    if "ORDER BY" in sql.rpartition(")")[2]:
+        assert got == want
 
 
 @pytest.mark.parametrize("name,query,sql", SKETCHED, ids=[e[0] for e in SKETCHED])
