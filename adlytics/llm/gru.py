@@ -81,10 +81,10 @@ def _output_errors(weights: list[np.ndarray], h: np.ndarray, target: np.ndarray)
         wrong = _chances(h, w, b)
         wrong[np.arange(len(h)), at] -= 1
         wrong *= scale
-        return wrong @ w.T, h.T @ wrong, wrong.sum(axis=0)
+        return wrong @ w.T, h.T @ wrong, np.ones(len(h), dtype=np.float32) @ wrong
 
     order, groups = _by_group(target)
-    h, target = h[order], target[order]
+    h, target = h.take(order, axis=0), target[order]
     back, of_groups, of_bias = level(h, weights[3], weights[4], target // MEMBERS)
     of_members, of_member_bias = np.zeros_like(weights[5]), np.zeros_like(weights[6])
     for g, part in groups:
@@ -131,7 +131,7 @@ def train(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndarray, end:
         window = places[at : at + WINDOW, :active]
         c = np.where(window >= 0, given[window], end)
         going = (c != end).astype(np.float32)[:, :, None]
-        x, shape = weights[0][c], (len(window), active, UNITS)
+        x, shape = weights[0].take(c, axis=0), (len(window), active, UNITS)
         old, new, n = np.empty(shape, np.float32), np.empty(shape, np.float32), np.empty(shape, np.float32)
         z_r = np.empty((*shape[:2], 2 * UNITS), np.float32)
         h = h[:active]
@@ -140,7 +140,7 @@ def train(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndarray, end:
             new[k] = h = _step(weights, x[k], old[k], z_r[k], n[k])
         real = np.flatnonzero(window.ravel() >= 0)
         from_out = np.zeros((window.size, UNITS), dtype=np.float32)
-        from_out[real], of_output = _output_errors(weights, new.reshape(-1, UNITS)[real], codes[window.ravel()[real]])
+        from_out[real], of_output = _output_errors(weights, new.reshape(-1, UNITS).take(real, axis=0), codes[window.ravel()[real]])
         from_out = from_out.reshape(shape)
         # What each step needs besides the error that comes back from later steps is worked out for the whole window.
         z, r = z_r[:, :, :UNITS], z_r[:, :, UNITS:]
@@ -163,8 +163,8 @@ def train(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndarray, end:
         grads = [np.zeros_like(weights[0]), old.reshape(-1, UNITS).T @ to_gates, (r * old).reshape(-1, UNITS).T @ to_n, *of_output]
         order = np.argsort(c.astype(np.uint8), kind="stable")
         used, first_at = np.unique(c[order], return_index=True)
-        grads[0][used, : 2 * UNITS] = np.add.reduceat(to_gates[order], first_at, axis=0)
-        grads[0][used, 2 * UNITS :] = np.add.reduceat(to_n[order], first_at, axis=0)
+        grads[0][used, : 2 * UNITS] = np.add.reduceat(to_gates.take(order, axis=0), first_at, axis=0)
+        grads[0][used, 2 * UNITS :] = np.add.reduceat(to_n.take(order, axis=0), first_at, axis=0)
         update += 1
         for w, g, m, v in zip(weights, grads, first, second, strict=True):
             m += 0.1 * (g - m)
@@ -185,12 +185,12 @@ def log_likelihood(weights: list[np.ndarray], codes: np.ndarray, bounds: np.ndar
             row = places[t, :active]
             c = given[row]
             h = h[:active] * (c != end)[:, None]
-            h = _step(weights, weights[0][c], h, z_r[:active], n[:active])
+            h = _step(weights, weights[0].take(c, axis=0), h, z_r[:active], n[:active])
             hidden.append(h)
             rows.append(row)
         row, h_all = np.concatenate(rows), np.concatenate(hidden)
         order, groups = _by_group(codes[row])
-        row, h_all = row[order], h_all[order]
+        row, h_all = row[order], h_all.take(order, axis=0)
         target, each = codes[row], np.arange(len(row))
         chance = _chances(h_all, weights[3], weights[4])[each, target // MEMBERS]
         score[row] = np.log(np.maximum(chance, 1e-37))
