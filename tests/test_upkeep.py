@@ -6,8 +6,11 @@ import pytest
 
 from adlytics import schemas
 from adlytics.plans import audience, jobs, upkeep
-from adlytics.plans.reach import campaign_reach, daily_sketches
+from adlytics.plans.messages import DECODED_MESSAGES_CTE
+from adlytics.plans.reach import CAMPAIGN_REACH_SQL, campaign_reach, daily_sketches, events_with_messages_at
 from adlytics.sinks.parquet import write_event_store
+from adlytics.sources.parquet import read_table
+from tests.oracle import duck, rows, same_rows
 
 DAY = dt.date(2022, 6, 4)
 
@@ -62,6 +65,21 @@ def test_campaign_counts_each_user_once(spark):
     assert [tuple(r) for r in got] == [(DAY, 2, 2), (DAY + dt.timedelta(days=1), 2, 3)]
 
 
+def test_store_and_campaign_equal_sql(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    con = duck(root)
+    write_event_store(read_table(spark, root, "banner_events"), f"{scratch}/store")
+    store = upkeep.rebuild_store_days(read_table(spark, root, "messages"), f"{scratch}/store", "2022-06-04", "2022-06-06")
+    sql = DECODED_MESSAGES_CTE + upkeep.REBUILT_STORE_SQL.format(start="2022-06-04", end="2022-06-06")
+    same_rows(rows(store.collect()), rows(con.sql(sql).fetchall()))
+    sketches = daily_sketches(events_with_messages_at(spark, root))
+    got = rows(campaign_reach(sketches, "2022-06-01", "2022-06-08", [100011, 100048]).collect())
+    sql = DECODED_MESSAGES_CTE + CAMPAIGN_REACH_SQL.format(start="2022-06-01", end="2022-06-08", banners="100011, 100048")
+    want = rows(con.sql(sql).fetchall())
+    assert [r[0] for r in got] == [r[0] for r in want] and want
+    assert all(abs(a - b) <= max(2, 0.03 * b) for g, w in zip(got, want, strict=True) for a, b in zip(g[1:], w[1:], strict=True))
+
+
 def test_ingest_command_starts_the_named_stream(monkeypatch, spark):
     calls = []
 
