@@ -20,6 +20,8 @@ from adlytics.llm.quality import document_quality
 from adlytics.llm.tables import stored
 
 SEQUENCE = 2048
+# Texts that share this percentage of their word shingles are near copies.
+NEAR_PERCENT = 80
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    return _only(docs, near_duplicates(docs, percent=NEAR_PERCENT).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
