@@ -5,6 +5,9 @@ number of pieces of each length goes to the driver. There lengths are placed
 longest first, each into the pack with the most room, which yields patterns of
 lengths and how often to use them. Pieces then find their place in a pattern
 by their rank among all pieces of the same length.
+
+Documents in a given order are packed stretch by stretch instead, each with its
+own histogram, so that the sequences follow that order.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlytics.llm.tables import documents_at, stored
+from adlytics.llm.tables import stored
 from adlytics.llm.words import SPACES
 
 END_ID = 1
@@ -90,14 +93,15 @@ def _encoded(tokenizer: Any, units: list[bytes]) -> list[bytes]:
     return [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, id_col: str = "doc_id", text_col: str = "text", stretch_col: str | None = None) -> DataFrame:
     """Each document's token ids and an end id, cut into pieces of at most ``size``.
 
     The tokenizer must lower-case texts and treat letters, marks and words between
     white space independently, so each distinct one is encoded once per task.
     Null text counts as empty: one piece with just the end id. Returns ``doc_id, start, length, doc_tokens``
-    and ``ids``, little-endian unsigned 32-bit integers.
+    and ``ids``, little-endian unsigned 32-bit integers, and the whole number in ``stretch_col``, if given, as ``stretch``.
     """
+    along = [] if stretch_col is None else ["stretch"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
@@ -117,8 +121,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, id_col: str =
                     new = list(set().union(*texts))
                 for k in range(0, len(new), 200):
                     known.update(zip(new[k : k + 200], _encoded(tokenizer, new[k : k + 200]), strict=True))
-                ids, starts, lengths, totals, data = [], [], [], [], []
-                for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
+                ids, starts, lengths, totals, data, rows = [], [], [], [], [], []
+                for row, (doc_id, words) in enumerate(zip(batch.column("doc_id").to_pylist(), texts, strict=True)):
                     tokens = b"".join([*map(known.__getitem__, words), end])
                     for start in range(0, len(tokens), 4 * size):
                         piece = tokens[start : start + 4 * size]
@@ -127,11 +131,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, id_col: str =
                         lengths.append(len(piece) // 4)
                         totals.append(len(tokens) // 4)
                         data.append(piece)
+                        rows.append(row)
                 columns = [pa.array(x, pa.int64()) for x in (ids, starts, lengths, totals)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(data, pa.binary())], ["doc_id", "start", "length", "doc_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(data, pa.binary()), *(batch.column(x).take(pa.array(rows, pa.int64())) for x in along)], ["doc_id", "start", "length", "doc_tokens", "ids", *along])
 
-    raw = documents_at(docs, id_col, text_col).select("doc_id", F.col("text").cast("binary").alias("raw"))
-    return raw.mapInArrow(run, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("raw")
+    raw = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text, *(F.col(stretch_col).cast("bigint").alias(x) for x in along))
+    return raw.mapInArrow(run, ", ".join(["doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary", *(f"{x} bigint" for x in along)]))
 
 
 def packed(pieces: DataFrame, size: int) -> DataFrame:
@@ -161,6 +167,36 @@ def packed(pieces: DataFrame, size: int) -> DataFrame:
     return ranked.join(F.broadcast(places), inside).select(*kept, (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset")
 
 
+def packed_in_order(pieces: DataFrame, size: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces so that sequences follow the column ``stretch``.
+
+    ``pieces`` has the columns of ``token_pieces``. Each stretch is packed by
+    itself in one task, so it should hold a few hundred sequences: enough to fill
+    them well. Within a stretch the sequences come in random order, not by length.
+    """
+
+    def place(table: pa.Table) -> pa.Table:
+        length = table.column("length").to_numpy()
+        by_length = np.lexsort((table.column("start").to_numpy(), table.column("doc_id").to_numpy(), length))
+        lengths, first, counts = np.unique(length[by_length], return_index=True, return_counts=True)
+        begins = dict(zip(lengths.tolist(), first.tolist(), strict=True))
+        pack, offset = np.zeros(len(table), dtype=np.int64), np.zeros(len(table), dtype=np.int64)
+        for n, rank, count, first_pack, at in shortest_pack_first(dict(zip(lengths.tolist(), counts.tolist(), strict=True)), size):
+            rows = by_length[begins[n] + rank : begins[n] + rank + count]
+            pack[rows], offset[rows] = first_pack + np.arange(count), at
+        order = np.random.default_rng(0).permutation(pack.max() + 1)
+        return table.append_column("pack", pa.array(order[pack])).append_column("offset", pa.array(offset))
+
+    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, stretch bigint, pack bigint, offset bigint"
+    placed = stored(pieces.select("doc_id", "start", "length", "doc_tokens", "ids", "stretch").groupBy("stretch").applyInArrow(place, schema), "packs")
+    # One row for each stretch.
+    packs = placed.groupBy("stretch").agg((F.max("pack") + 1).alias("packs"))
+    earlier = Window.partitionBy().orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    first = packs.select("stretch", F.coalesce(F.sum("packs").over(earlier), F.lit(0)).alias("first"))
+    columns = ["doc_id", "start", "length", "doc_tokens", "ids", (F.col("first") + F.col("pack")).alias("sequence_id"), "offset"]
+    return placed.join(F.broadcast(first), "stretch").select(*columns)
+
+
 def packed_documents_at(spark: SparkSession, root: str, tokenizer_dir: str | None = None, size: int = 2048) -> DataFrame:
     """Where each piece of the ``documents`` table below ``root`` lies in sequences of ``size`` tokens, with a checksum of its ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's ``docs``. All but the last
-return the columns of ``docs``. ``root`` holds the ``documents`` and ``labels``
+return the columns of ``docs``; mixing adds ``mix_slot``, each document's place in
+the mix, which packing follows. ``root`` holds the ``documents`` and ``labels``
 tables; the tokenizer comes from the folder in ``TOKENIZER_DIR``.
 """
 
@@ -11,17 +12,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlytics.llm.exact_dedup import exact_duplicates
 from adlytics.llm.mixing import mixed, tempered_weights
 from adlytics.llm.near_dedup import near_duplicates
-from adlytics.llm.packing import packed, token_pieces
+from adlytics.llm.packing import packed_in_order, token_pieces
 from adlytics.llm.quality import document_quality
 from adlytics.llm.tables import stored
 
 SEQUENCE = 2048
 # Texts that share this percentage of their word shingles are near copies.
 NEAR_PERCENT = 80
+# Slots of the mix, of 64K characters each, that are packed together: some hundred sequences.
+STRETCH_SLOTS = 32
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -47,14 +51,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Order all documents so that every source has its target share throughout."""
-    places = stored(mixed(docs, tempered_weights(docs)).select("doc_id", "slot", "start"), "mix")
-    return docs.join(places.hint("merge"), "doc_id").orderBy("slot", "start", "doc_id").select(*docs.columns)
+    places = mixed(docs, tempered_weights(docs)).select("doc_id", F.col("slot").alias("mix_slot"), "start")
+    placed = docs.join(stored(places, "mix").hint("merge"), "doc_id")
+    return placed.orderBy("mix_slot", "start", "doc_id").select(*docs.columns, "mix_slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of all documents, with their places in training sequences."""
-    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE)
-    return packed(stored(pieces, "pieces"), SEQUENCE)
+    """Token ids of all documents, with their places in training sequences that follow the mix."""
+    docs = docs.withColumn("stretch", F.floor(F.col("mix_slot") / STRETCH_SLOTS))
+    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE, stretch_col="stretch")
+    return packed_in_order(pieces, SEQUENCE)
 
 
 STAGES = [

@@ -1,6 +1,8 @@
 """The corpus pipeline's stages, on made-up texts."""
 
-from corpus_pipeline import drop_near_copies
+from collections import defaultdict
+
+from corpus_pipeline import SEQUENCE, drop_near_copies, mix_sources, pack_sequences
 
 
 def test_near_copies_from_four_fifths_on_are_dropped(spark):
@@ -11,3 +13,25 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
     rows = [(1, changed(())), (2, changed((20, 60))), (3, other("v")), (4, changed((20, 50, 80)).replace("w", "v"))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert sorted(r.doc_id for r in drop_near_copies(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_sequences_follow_the_mix(spark, scratch):
+    """Two sources of equal size, one of long and one of short texts, have equal parts of every quarter of the sequences."""
+    text = lambda i, n: " ".join(f"river{(i + k) % 90}" for k in range(n))
+    rows = [(i, "long", text(i, 5000)) for i in range(100)] + [(i, "short", text(i, 50 + i % 100)) for i in range(100, 5100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string").repartition(4)
+    mix_sources(spark, docs, "").write.parquet(f"{scratch}/mix")
+    found = pack_sequences(spark, spark.read.parquet(f"{scratch}/mix"), "").select("doc_id", "start", "length", "sequence_id", "offset").collect()
+    sequences = defaultdict(list)
+    for r in found:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    assert sorted(sequences) == list(range(len(sequences)))
+    for places in sequences.values():
+        places.sort()
+        assert [at for at, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
+        assert sum(n for _, n in places) <= SEQUENCE
+    assert {r.doc_id for r in found} == {i for i, _, _ in rows}
+    assert sum(r.length for r in found) > 0.97 * SEQUENCE * len(sequences)
+    for quarter in range(4):
+        part = [r for r in found if r.sequence_id * 4 // len(sequences) == quarter]
+        assert 0.4 < sum(r.length for r in part if r.doc_id < 100) / sum(r.length for r in part) < 0.6
