@@ -1,85 +1,101 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-Each source's documents form blocks of equal size. With a weight of w in W
-slots, block i of a source may not run before slot floor(i * W / w) and must run
-before slot ceil((i + 1) * W / w). Of the blocks that may run, the one with the
-earliest deadline goes next. At every point each source is then less than one
-block away from its share. The order repeats after W slots, so it is worked
-out once for W slots and applied to all blocks by a join.
+Each source's documents form blocks of equal size. In an ideal mix all sources
+run at once, each at a speed that follows its exact weight, and when one runs
+out the others share its part by their weights. Block i of a source may not run
+before the slot in which the ideal mix begins it, and must run by the slot in
+which the ideal mix ends it. Of the blocks that may run, the one with the earliest
+deadline goes next. At every point each source is then less than one block
+away from its part of the ideal mix, whatever the number of blocks or sources.
+
+Only the sources' sizes and weights go to the driver, which works out the order
+of the blocks, one step for each.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+from bisect import bisect_left
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlytics.llm.tables import stored
-
-SLOTS = 1000
 BLOCK_CHARS = 1 << 16
 PART_ROWS = 5000
+# Times this close to a whole slot count as whole, against rounding errors.
+CLOSE = 1e-6
 
 
-def slot_shares(weights: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Whole numbers of slots for ``(source, weight)`` rows, by largest remainder and one slot each at least.
+def block_order(weights: list[float | None], blocks: list[int]) -> np.ndarray:
+    """The source, by its place in the lists, whose next block runs in each slot.
 
-    Null, negative and zero weights count as the smallest share. There must be
-    no more sources than slots.
-    """
-    weight = F.greatest(F.coalesce(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    everything = Window.partitionBy()
-    rows = weights.select("source", weight.alias("weight")).withColumn("n", F.count(F.lit(1)).over(everything))
-    total = F.sum("weight").over(everything)
-    spare = F.lit(slots) - F.col("n")
-    ideal = F.when(total > 0, spare * F.col("weight") / total).otherwise(spare / F.col("n"))
-    rows = rows.withColumn("ideal", ideal).withColumn("whole", F.floor("ideal"))
-    left = spare - F.sum("whole").over(everything)
-    nth = F.row_number().over(Window.partitionBy().orderBy((F.col("whole") - F.col("ideal")), F.col("source").asc_nulls_first()))
-    return rows.select("source", (F.lit(1) + F.col("whole") + (nth <= left).cast("int")).cast("int").alias("slots"))
-
-
-def slot_order(shares: DataFrame) -> DataFrame:
-    """Which source's block runs in each slot of one cycle: ``source, slots, nth`` (from 0) and ``slot``.
-
-    ``shares`` holds a row for each source. They form one array ``s``, over
-    which a fold passes slot by slot, keeping how many blocks each source has
-    ``done`` and the sources ``run`` so far.
+    Null, negative and zero weights count as the smallest positive one. Every
+    source has a block at least.
     """
-    listed = shares.agg(F.sort_array(F.collect_list(F.struct("slots", "source"))).alias("s"), F.sum("slots").cast("int").alias("w"))
-    windows = """transform(s, (x, i) -> named_struct(
-        'deadline', ceil((state.done[i] + 1) * w / x.slots),
-        'i', i,
-        'released', state.done[i] * w < (slot + 1) * x.slots))"""
-    chosen = f"array_min(filter({windows}, x -> x.released)).i"
-    fold = f"""aggregate(
-        sequence(0, w - 1),
-        named_struct('done', transform(s, x -> 0), 'run', cast(array() AS array<int>)),
-        (state, slot) -> transform(array({chosen}), c -> named_struct(
-            'done', transform(state.done, (n, i) -> n + int(i = c)),
-            'run', concat(state.run, array(c))))[0]).run"""
-    runs = listed.where("w > 0").select("s", F.expr(fold).alias("run")).select("s", F.posexplode("run").alias("slot", "i"))
-    nth = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return runs.select(F.expr("s[i].source").alias("source"), F.expr("s[i].slots").alias("slots"), nth.alias("nth"), "slot")
-
-
-def mixed(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", slots: int = SLOTS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    usable = [w if w is not None and 0 < w < math.inf else 0.0 for w in weights]
+    least = min((w for w in usable if w), default=1.0)
+    weights = [w or least for w in usable]
+    # A source of weight w has run w * v blocks at the ideal mix's time v, until it runs out.
+    ends = sorted((n / w, n, w) for w, n in zip(weights, blocks, strict=True))
+    times = [end for end, _, _ in ends]
+    gone = [0, *np.cumsum([n for _, n, _ in ends]).tolist()]
+    speed = [*np.cumsum([w for _, _, w in reversed(ends)])[::-1].tolist(), 0.0]
+
+    def slots_at(source: int, done: int) -> float:
+        """How many blocks the ideal mix has run when it has run ``done`` of this source."""
+        v = done / weights[source]
+        k = bisect_left(times, v)
+        return gone[k] + v * speed[k]
+
+    order = np.empty(sum(blocks), dtype=np.int32)
+    done = [0] * len(blocks)
+    waiting, ready = [(0, s) for s in range(len(blocks))], []
+    for slot in range(len(order)):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, s = heapq.heappop(waiting)
+            heapq.heappush(ready, (math.ceil(slots_at(s, done[s] + 1) - CLOSE), s))
+        _, s = heapq.heappop(ready)
+        order[slot] = s
+        done[s] += 1
+        if done[s] < blocks[s]:
+            heapq.heappush(waiting, (math.floor(slots_at(s, done[s]) + CLOSE), s))
+    return order
+
+
+def _slots(spark: SparkSession, sizes: dict[str | None, int], weights: dict[str | None, float | None], block_chars: int) -> DataFrame:
+    """The slot of each source's blocks: ``s, b, slot``."""
+    names = list(sizes)
+    blocks = [-(-sizes[s] // block_chars) for s in names]
+    order = block_order([weights[s] for s in names], blocks)
+    slot = np.argsort(order, kind="stable")
+    source = order[slot]
+    block = np.arange(len(order)) - np.concatenate(([0], np.cumsum(blocks)))[source]
+    return spark.createDataFrame(pa.table({"s": pa.array(names, pa.string()).take(pa.array(source)), "b": block, "slot": slot}))
+
+
+def mixed(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Give every document its place in a mix where each source has its target share.
 
-    ``weights`` has one row ``(source, weight)`` per source, at most ``slots``
-    of them; null is a source of its own, and documents of a source without a
-    weight are refused. A source's documents come in the order of a hash of
-    their ids, and each lies in the block where its text begins. Sources that
-    run out leave their slots empty, and the others keep their order, so every
-    document appears once. Returns ``doc_id, source, slot, start``: sorting by
-    ``slot, start, doc_id`` gives the mix. Null text counts as one character,
-    like empty text. Ids must be unique and not null.
+    ``weights`` has one row ``(source, weight)`` per source; null is a source of
+    its own, and documents of a source without a weight are refused. A source's
+    documents come in the order of a hash of their ids, and each lies in the
+    block where its text begins. When a source runs out, the others go on in
+    proportion to their weights, so every document appears once. Returns
+    ``doc_id, source, slot, start``: sorting by ``slot, start, doc_id`` gives
+    the mix. Null text counts as one character, like empty text. Ids must be
+    unique and not null.
     """
-    shares = stored(slot_shares(weights, slots), "shares")
-    if shares.count() > slots:
-        raise ValueError(f"more than {slots} sources; pass more slots")
     size = F.greatest(F.coalesce(F.length(text_col), F.lit(0)), F.lit(1)).cast("bigint")
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(source_col).cast("string").alias("source"), size.alias("size"))
-    parts = max(1, rows.count() // PART_ROWS)
+    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).orderBy("source").collect()
+    targets = {r[0]: r[1] for r in weights.select(F.col("source").cast("string"), F.col("weight").cast("double")).collect()}
+    if missing := [r["source"] for r in totals if r["source"] not in targets]:
+        raise ValueError(f"no weight for {len(missing)} sources, such as {missing[0]}")
+    slots = _slots(docs.sparkSession, {r["source"]: r["size"] for r in totals}, targets, block_chars)
+    parts = max(1, sum(r["n"] for r in totals) // PART_ROWS)
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
     sums = rows.groupBy("source", "part").agg(F.sum("size").alias("size"))
     so_far = lambda *keys: F.coalesce(F.sum("size").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -88,13 +104,8 @@ def mixed(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_co
     rows = rows.join(before, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
     rows = rows.select("doc_id", "source", (F.col("before") + F.col("own")).alias("start"))
     rows = rows.withColumn("block", F.floor(F.col("start") / block_chars))
-    # One row per slot of a cycle.
-    order = slot_order(shares).select(F.col("source").alias("s"), "slots", "nth", F.col("slot").alias("first"))
-    same = F.col("source").eqNullSafe(F.col("s")) & (F.pmod("block", F.col("slots")) == F.col("nth"))
-    found = rows.join(F.broadcast(order), same, "left")
-    slot = F.floor(F.col("block") / F.col("slots")) * F.lit(slots) + F.col("first")
-    known = F.when(F.col("s").isNull() & F.col("source").isNotNull(), F.raise_error(F.concat(F.lit("no weight for source "), "source")).cast("bigint")).otherwise(slot)
-    return found.select("doc_id", "source", known.alias("slot"), "start")
+    found = rows.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+    return found.select("doc_id", "source", "slot", "start")
 
 
 def tempered_weights(docs: DataFrame, source_col: str = "source", text_col: str = "text", power: float = 0.5) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adlytics.llm.exact_dedup import BASES, PRIME, Fingerprint, combine, exact_duplicates
 from adlytics.llm.language_model import score_documents
-from adlytics.llm.mixing import mixed, slot_order, slot_shares
+from adlytics.llm.mixing import block_order, mixed
 from adlytics.llm.near_dedup import near_duplicates
 from adlytics.llm.packing import packed, shortest_pack_first, token_pieces
 from adlytics.llm.quality import document_quality
@@ -127,16 +127,38 @@ def test_packing(docs, texts, empty):
     assert Counter({k: n for k, n in counts.items()}) == sum((Counter({length: n}) for length, _, n, _, _ in shortest_pack_first(counts, 8)), Counter())
 
 
-def test_mix_stays_within_a_block(spark, docs, texts, empty):
+@pytest.mark.parametrize("weights", [[1 / 3] + [2 / 57] * 19, [5.0, 1.0, 0.3, 1e-4], [1.0 + i % 7 for i in range(1500)]])
+def test_every_source_stays_within_a_block_of_its_exact_share(weights):
+    n = 20_000
+    shares = np.array(weights) / sum(weights)
+    # Sources as large as their shares, and one block more, so that none runs out in the first n slots.
+    order = block_order(weights, [math.ceil(n * x) + 1 for x in shares])
+    done = np.zeros(len(weights))
+    for t, source in enumerate(order[:n], 1):
+        done[source] += 1
+        if t % 7 == 0 or len(weights) < 100:
+            assert np.abs(done - t * shares).max() < 1 + 1e-5
+    assert np.bincount(order).tolist() == [math.ceil(n * x) + 1 for x in shares]
+
+
+def test_sources_that_run_out_leave_their_part_to_the_others():
+    order = block_order([2.0, 1.0, 1.0, None], [10, 100, 100, 3])
+    assert np.bincount(order).tolist() == [10, 100, 100, 3]
+    late = np.cumsum(order[40:] == 1) - np.arange(1, len(order) - 39) / 2
+    assert np.abs(late).max() <= 2
+
+
+def test_mix_holds_every_document_once(spark, docs, texts, empty):
     weights = spark.createDataFrame([("s0", 5.0), ("s1", 1.0), ("s2", 0.3), (None, None)], "source string, weight double")
-    shares = {r.source: r.slots for r in slot_shares(weights, 50).collect()}
-    done = Counter()
-    for t, r in enumerate(slot_order(slot_shares(weights, 50)).orderBy("slot").collect(), 1):
-        done[r.source] += 1
-        assert all(abs(done[s] - t * n / 50) < 1 for s, n in shares.items())
-    assert sum(done.values()) == 50
-    assert sorted(r.doc_id for r in mixed(docs, weights, slots=50, block_chars=500).where("slot >= 0").collect()) == sorted(texts)
+    rows = mixed(docs, weights, block_chars=500).where("slot >= 0").collect()
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    sources = defaultdict(set)
+    for r in rows:
+        sources[r.slot].add(r.source)
+    assert all(len(x) == 1 for x in sources.values())
     assert mixed(empty, weights).count() == 0
+    with pytest.raises(ValueError, match="no weight"):
+        mixed(docs, weights.where("source = 's0'"))
 
 
 def test_archive_round_trip(spark, scratch, empty):
