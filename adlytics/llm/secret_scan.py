@@ -1,7 +1,7 @@
 """Scanning texts for credentials, with a random forest that removes false findings.
 
-Any long run of letters, digits and the marks of base64 is a candidate. A
-random forest, trained on labelled findings, judges it by its length, by how
+Any long run of letters, digits and the marks of base64 is a candidate, and so
+is whatever is assigned to the name of a credential, however short. A random forest, trained on labelled findings, judges it by its length, by how
 often it changes between kinds of characters, by how much of it reads like
 words of the corpus, by signs of a path, and by the words beside it.
 """
@@ -19,9 +19,16 @@ from pyspark.sql import functions as F
 from adlytics.llm.tables import documents_at, stored
 
 SHORTEST = 16
-RUN = rf"([A-Za-z0-9+/_=\-]{{{SHORTEST},}})"
 SPACE = r"[ \t\n\x0B\f\r]+"
 CREDENTIAL_NAMES = ("token", "key", "apikey", "api_key", "secret", "password", "passwd", "pwd", "credential", "auth", "bearer")
+# A name of its own, or the last part of a longer one, as in db_password and accessToken.
+NAME = rf"(?:(?<![A-Za-z])(?i:{'|'.join(CREDENTIAL_NAMES)})|(?<=[a-z0-9])(?:{'|'.join(x.capitalize() for x in CREDENTIAL_NAMES)}))"
+ASSIGNED = rf"(?<={NAME}[\"'`\]]{{0,2}} ?[=:]{{1,2}}>? ?)"
+# In quotes all up to the closing one, else all up to the next name=value pair or a closing mark at the end.
+VALUE = r"(?:(?<=\")[^\"\s]+|(?<=')[^'\s]+|(?<=`)[^`\s]+|(?![\"'`=:>\s])(?:(?![&;,][\w.\-]+=|[\"'`)}\],;.]*$)\S)+)"
+# Equals signs only end a run, so that a name and its value are not taken for one.
+RUN = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_=\-]{{{SHORTEST}}})[A-Za-z0-9+/_\-]{{{SHORTEST - 2},}}+={{0,2}}+(?![=\w])"
+FOUND = rf"(?:{ASSIGNED}|{ASSIGNED[:-1]}[\"'`])){VALUE}|{RUN}"
 FEATURES = ("size", "changes", "kinds", "digit_share", "wordlike", "slashes", "in_path", "named", "assigned", "quoted", "next_is_word")
 DICTIONARY_WORDS = 5000
 # The forest learns from this many labelled findings of each kind at most.
@@ -29,20 +36,22 @@ TRAINING_ROWS = 20_000
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, place, candidate`` and the words beside it, for each long run in ``(doc_id, text)`` rows.
+    """``doc_id, place, candidate`` and the words beside it, for each long run or assigned value in ``(doc_id, text)`` rows.
 
-    ``place`` is the number of the word that holds it, from 0.
+    A value ends at white space. ``place`` is the number of the word that holds it, from 0.
     """
     words = docs.select("doc_id", F.split("text", SPACE).alias("w")).where(F.size("w") > 0)
     at = lambda i: F.coalesce(F.try_element_at("w", i.cast("int")), F.lit(""))
-    places = F.filter(F.sequence(F.lit(1), F.size("w")), lambda i: F.length(F.element_at("w", i)) >= SHORTEST)
+    assigns = lambda i: at(i).contains("=") | at(i).contains(":") | F.when(i > 1, at(F.greatest(i - 1, F.lit(1)))).otherwise("").rlike("[=:]>?$")
+    places = F.filter(F.sequence(F.lit(1), F.size("w")), lambda i: (F.length(F.element_at("w", i)) >= SHORTEST) | assigns(i))
     beside = lambda i: F.struct(
         (i - 1).alias("place"), F.element_at("w", i).alias("word"),
         F.when(i > 2, at(F.greatest(i - 2, F.lit(1)))).otherwise("").alias("second"), F.when(i > 1, at(F.greatest(i - 1, F.lit(1)))).otherwise("").alias("before"), at(i + 1).alias("after"),
     )
     rows = words.select("doc_id", F.explode(F.transform(places, beside)).alias("x")).select("doc_id", "x.*")
     # A word may hold several runs, as in key=value pairs joined by other marks.
-    runs = F.posexplode(F.regexp_extract_all("word", F.lit(RUN))).alias("nth", "candidate")
+    name = F.regexp_extract(F.concat_ws(" ", "second", "before", F.lit("")), rf"{NAME}[\"'`\]]{{0,2}} ?(?:[=:]{{1,2}}>?)? $", 0)
+    runs = F.posexplode(F.regexp_extract_all(F.concat(name, "word"), F.lit(FOUND), F.lit(0))).alias("nth", "candidate")
     return rows.select("*", runs)
 
 
@@ -64,8 +73,8 @@ def with_features(found: DataFrame, pieces: DataFrame) -> DataFrame:
     size = F.length("candidate")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("candidate", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     own = F.filter(_pieces(F.lower("candidate")), lambda x: x.rlike("^[a-z]{3}$"))
-    wordlike = F.size(F.filter(own, lambda x: F.coalesce(F.try_element_at("known", x), F.lit(False)))) / (size - 2)
-    name = F.lower(F.concat_ws(" ", "second", "before", F.expr("substring_index(word, candidate, 1)")))
+    wordlike = F.size(F.filter(own, lambda x: F.coalesce(F.try_element_at("known", x), F.lit(False)))) / F.greatest(size - 2, F.lit(1))
+    name = F.concat_ws(" ", "second", "before", F.expr("substring_index(word, candidate, 1)"))
     flag = lambda x: F.coalesce(x, F.lit(False)).cast("double")
     return found.select(
         "*",
@@ -76,7 +85,7 @@ def with_features(found: DataFrame, pieces: DataFrame) -> DataFrame:
         wordlike.alias("wordlike"),
         F.length(F.regexp_replace("word", "[^/]", "")).cast("double").alias("slashes"),
         flag(F.col("word").rlike(r"^(https?:|/|\.|[\w-]+@)|\.[a-z]{2,4}$")).alias("in_path"),
-        flag(name.rlike(r"\b(" + "|".join(CREDENTIAL_NAMES) + r")\b")).alias("named"),
+        flag(name.rlike(NAME + "(?![A-Za-z])")).alias("named"),
         flag(name.rlike(r"[=:]\W*$")).alias("assigned"),
         flag(F.col("word").rlike("[\"'`]")).alias("quoted"),
         flag(F.col("after").rlike(r"^\p{L}+[.,]?$")).alias("next_is_word"),
@@ -87,10 +96,12 @@ def rule_labels(found: DataFrame) -> DataFrame:
     """Label the clear cases among candidates with features; the others get null.
 
     Mixed letters and digits assigned to the name of a credential are one (1);
-    runs of letters or digits alone, as in long words and numbers, are none (0).
+    runs of letters or digits alone, as in long words and numbers, are none (0)
+    unless they are assigned to such a name.
     """
     mixed = F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]")
-    return found.withColumn("label", F.when(mixed & (F.col("named") == 1) & (F.col("assigned") == 1), 1.0).when(~mixed, 0.0))
+    given = (F.col("named") == 1) & (F.col("assigned") == 1)
+    return found.withColumn("label", F.when(mixed & given, 1.0).when(~mixed & ~given, 0.0))
 
 
 def train_forest(labelled: DataFrame, trees: int = 20, seed: int = 7) -> PipelineModel | None:

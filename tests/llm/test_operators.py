@@ -224,3 +224,13 @@ def test_secrets(spark, empty):
     found = find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {(r.doc_id, r.secret) for r in found} == set(secrets.items())
     assert find_secrets(empty).count() == 0
+
+
+def test_secrets_assigned_to_names(spark):
+    """The credentials here are random characters made up for the test."""
+    rng = random.Random(9)
+    forms = ["API_KEY={}", "aws_secret_access_key={}", "password: {}", 'db_password = "{}"', "accessToken='{}',", "user=river&pwd={}&page=2"]
+    secrets = {i: "".join(rng.choices("abcdefghkmXYZ", k=4)) + rng.choice("!#%") + "".join(rng.choices("23456789", k=3)) + "q" for i in range(0, 120, 2)}
+    rows = [(i, f"the river {forms[i // 2 % 6].format(secrets[i])} and more" if i in secrets else f"the incomprehensibilities of 12345678901234567890 river: {i}") for i in range(120)]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.secret) for r in found} == set(secrets.items())
