@@ -70,6 +70,23 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", cell.alias("cell")).mapInArrow(run, "doc_id bigint, text string")
 
 
+# At most so many keys can each hold more than one in so many rows.
+HOT_KEYS = 1000
+
+
+def join_hot(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``classes``, which has each ``key`` once and in ``n`` how many rows have it.
+
+    Keys that more than one in ``HOT_KEYS`` rows have are at most ``HOT_KEYS``
+    in number. They are sent to all tasks, so that their rows stay spread out.
+    """
+    total = classes.agg(F.sum("n")).first()[0] or 0
+    hot = F.col("n") * HOT_KEYS > total
+    sent = F.broadcast(classes.where(hot))
+    others = rows.join(sent.select(key), key, "left_anti").join(classes.where(~hot), key)
+    return rows.join(sent, key).unionByName(others).drop("n")
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Rows sorted by ``column`` as tables of whole groups, with the groups' bounds."""
     rest = None

@@ -23,11 +23,20 @@ QUERY_BLOCK = 512
 VECTOR_BLOCK = 4096
 
 
-def scaled_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """``(id, vector)`` with each component x as ``floor(scale * x)``; rows with a null or non-finite one are left out."""
+def scaled_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int, *others: Column) -> DataFrame:
+    """``(id, vector)`` and ``others`` with each component x as ``floor(scale * x)``; rows with a null or non-finite one are left out."""
     whole = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    return rows.where(whole).select("id", F.transform("vector", lambda x: F.floor(x * scale)).alias("vector"))
+    rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), *others)
+    return rows.where(whole).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+
+
+def vector_bounds(rows: DataFrame) -> tuple[int, int, int]:
+    """Number, length and greatest absolute component of ``vector`` values, which must all have one length."""
+    most = F.max(F.array_max(F.transform("vector", lambda x: F.abs(x))))
+    count, least, length, most = rows.agg(F.count(F.lit(1)), F.min(F.size("vector")), F.max(F.size("vector")), most).first()
+    if least != length:
+        raise ValueError(f"vectors have different lengths, from {least} to {length}")
+    return count, length or 0, int(most or 0)
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -65,14 +74,14 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int, id_col: str = "ve
 
     ``is_query`` is a condition on column ``id``. Components are scaled and
     rounded down to integers. Vectors that are null, or hold a null or
-    non-finite component, take no part; all others must have one length, and
-    ids must be unique. Queries with fewer than ``k`` others get them all.
+    non-finite component, take no part; all others must have one length, else
+    a ``ValueError`` says so, and ids must be unique. Queries with fewer than ``k`` others get them all.
     Returns ``query_id, rank`` (from 1), ``vec_id, score``.
     """
     schema = "query_id bigint, rank int, vec_id bigint, score bigint"
     rows = stored(scaled_vectors(vectors, id_col, vector_col, scale), "vectors")
     chosen = rows.where(is_query)
-    count, length, most = rows.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.max(F.array_max(F.transform("vector", lambda x: F.abs(x))))).first()
+    count, length, most = vector_bounds(rows)
     n_queries = chosen.count()
     if not n_queries:
         return vectors.sparkSession.createDataFrame([], schema)
@@ -86,7 +95,7 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int, id_col: str = "ve
         left = queries.select("*", own(query_blocks).alias("q")).select("*", all_of(vector_blocks).alias("v"))
         return left.groupBy("q", "v").cogroup(right.groupBy("q", "v")).applyInArrow(run, out)
 
-    bound = int(most or 0) ** 2 * length + 1
+    bound = most**2 * length + 1
     # A power of the number of bins, so that each bin splits evenly.
     width = 1
     while width * BINS <= 2 * bound:
