@@ -34,7 +34,7 @@ from adlytics.sources.streams import file_messages, file_messages_at
 DEFAULT_TRIGGER = "1 hour"
 
 
-def _trigger(writer, processing_time: str | None, available_now: bool):
+def trigger(writer, processing_time: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=processing_time or DEFAULT_TRIGGER)
@@ -71,7 +71,7 @@ def start_event_ingest(
         .option("path", store_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, processing_time, available_now).start()
+    return trigger(writer, processing_time, available_now).start()
 
 
 def sketch_batch_writer(table_path: str | None = None, jdbc: dict | None = None, lg_k: int = LG_CONFIG_K) -> Callable[[DataFrame, int], None]:
@@ -112,7 +112,7 @@ def start_sketch_ingest(
         rows.writeStream.foreachBatch(sketch_batch_writer(table_path, jdbc))
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, processing_time, available_now).start()
+    return trigger(writer, processing_time, available_now).start()
 
 
 def start_quarantine(
@@ -139,7 +139,7 @@ def start_quarantine(
         .option("path", quarantine_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, processing_time, available_now).start()
+    return trigger(writer, processing_time, available_now).start()
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
