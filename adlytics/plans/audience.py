@@ -10,6 +10,7 @@ from adlytics.operators.aggregate import percent, with_group_total
 from adlytics.operators.filters import filter_valid_location, filter_views
 from adlytics.operators.order import order_columns
 from adlytics.plans.pageviews import FACEBOOK_PATTERN, GOOGLE_PATTERN
+from adlytics.session import fresh_path
 from adlytics.sources.parquet import read_table
 
 # A scheme, then the host or app id up to the path, query or fragment.
@@ -68,6 +69,49 @@ def user_visits(pageviews: DataFrame, pause_minutes: int = 30) -> DataFrame:
     ).drop("_visit")
 
 
+def last_before(moments: DataFrame, seen: DataFrame, slot_seconds: int = 3600) -> DataFrame:
+    """Each ``(guid, time)`` moment with the user's latest ``bannerId`` strictly before it, and when it was seen.
+
+    Several banners at that latest time give the smallest. Both are null if
+    there is none. Time is cut into slots: within a slot a user's rows are
+    gone through in order, and only the last banner of each slot is carried
+    on to later ones. So a very active user is spread over tasks.
+    """
+    slot = F.floor(F.unix_seconds("time") / slot_seconds).alias("_slot")
+    nothing = F.lit(None).cast("int")
+    # At equal times, moments come before banners.
+    rows = moments.select("guid", "time", slot, nothing.alias("bannerId"), F.lit(0).alias("_kind")).distinct()
+    banners = seen.groupBy("guid", "time").agg(F.min("bannerId").alias("bannerId")).select("guid", "time", slot, "bannerId", F.lit(1).alias("_kind"))
+    rows = rows.unionByName(banners)
+    one = F.when(F.col("_kind") == 1, F.struct("time", "bannerId"))
+    in_slot = Window.partitionBy("guid", "_slot").orderBy("time", "_kind")
+    near = rows.withColumn("_near", F.last(one, ignorenulls=True).over(in_slot)).where("_kind = 0")
+    ends = rows.groupBy("guid", "_slot").agg(F.max(one).alias("_last"))
+    earlier = Window.partitionBy("guid").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("guid", "_slot", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    found = near.join(carried, ["guid", "_slot"]).withColumn("_found", F.coalesce("_near", "_carried"))
+    return found.select("guid", "time", F.col("_found.bannerId").alias("bannerId"), F.col("_found.time").alias("seen_at"))
+
+
+def visit_attribution(pageviews: DataFrame, impressions: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """The banner that each user saw last before each visit, as ``guid, visit_start, bannerId, seen_at``.
+
+    Visits are those of ``user_visits``. Only views of a banner by a known user
+    count, however long ago and on whatever site.
+    """
+    visits = user_visits(pageviews, pause_minutes).select("guid", F.col("visit_start").alias("time"))
+    seen = filter_views(impressions).where(F.col("guid").isNotNull() & F.col("bannerId").isNotNull())
+    return last_before(visits, seen.select("guid", "time", "bannerId")).withColumnRenamed("time", "visit_start")
+
+
+def visit_attribution_job(pageviews: DataFrame, impressions: DataFrame, visits_path: str, report_path: str, pause_minutes: int = 30) -> DataFrame:
+    """Write each visit's last banner, and the number of visits per last banner; return the visits."""
+    visit_attribution(pageviews, impressions, pause_minutes).write.mode("overwrite").parquet(visits_path)
+    visits = pageviews.sparkSession.read.parquet(visits_path)
+    visits.groupBy("bannerId").agg(F.count(F.lit(1)).alias("visits")).write.mode("overwrite").parquet(report_path)
+    return visits
+
+
 def user_locations(pageviews: DataFrame) -> DataFrame:
     """Each user's most frequent real location code, the smallest of equally frequent ones."""
     seen = filter_valid_location(pageviews).where(F.col("guid").isNotNull()).groupBy("guid", "locid").agg(F.count(F.lit(1)).alias("_n"))
@@ -92,6 +136,12 @@ def user_visits_at(spark: SparkSession, root: str, pause_minutes: int = 30) -> D
     return user_visits(read_table(spark, root, "pageviews"), pause_minutes)
 
 
+def visit_attribution_job_at(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute the visits in ``pageviews`` below ``root``; both tables go to the shared work folder."""
+    folder = fresh_path(spark, "visit-attribution")
+    return visit_attribution_job(read_table(spark, root, "pageviews"), read_table(spark, root, "impressions"), f"{folder}/visits", f"{folder}/banners")
+
+
 def banner_reach_by_location_at(spark: SparkSession, root: str) -> DataFrame:
     return banner_reach_by_location(read_table(spark, root, "impressions"), read_table(spark, root, "pageviews"))
 
@@ -134,3 +184,12 @@ FROM impressions AS i LEFT JOIN located AS l ON i.guid = l.guid
 WHERE click_or_view = false AND i.guid IS NOT NULL
 GROUP BY bannerId, locid ORDER BY users DESC, bannerId NULLS FIRST, locid NULLS FIRST
 """
+
+VISIT_ATTRIBUTION_SQL = f"""
+WITH visits AS ({USER_VISITS_SQL}), seen AS (
+  SELECT guid, time, min(bannerId) AS bannerId FROM impressions
+  WHERE click_or_view = false AND guid IS NOT NULL AND bannerId IS NOT NULL GROUP BY guid, time
+)
+SELECT v.guid, v.visit_start, s.bannerId, s.time AS seen_at
+FROM visits AS v ASOF LEFT JOIN seen AS s ON v.guid = s.guid AND v.visit_start > s.time
+"""

@@ -45,6 +45,38 @@ def banner_monthly_active_days(impressions: DataFrame) -> DataFrame:
     return monthly_from_daily(banner_daily_views(impressions, ordered=False))[0]
 
 
+# The keys of each level of the summary beneath the overall one.
+SUMMARY_LEVELS = {
+    "day": ["date"],
+    "site": ["domain"],
+    "banner": ["bannerId"],
+    "day_banner": ["date", "bannerId"],
+    "site_banner": ["domain", "bannerId"],
+}
+
+
+def impression_summary(impressions: DataFrame) -> DataFrame:
+    """Views and distinct users overall and at each of ``SUMMARY_LEVELS``, as one table.
+
+    ``level`` names the level; columns that a level does not group by are
+    null, and so is the group of null values in the data, which only
+    ``level`` tells apart. The level ``all`` has one row even without input.
+
+    A user's repeated views are added up first, so fewer rows are copied for
+    the levels.
+    """
+    keys = ["date", "bannerId", "domain"]
+    seen = views(impressions).groupBy(*keys, "guid").agg(F.count(F.lit(1)).alias("_n"))
+    measures = [F.coalesce(F.sum("_n"), F.lit(0)).alias("views"), F.count_distinct("guid").alias("users")]
+    # The grouping id has a bit for each key, set where the level leaves it out.
+    left_out = {name: sum(4 >> i for i, key in enumerate(keys) if key not in level) for name, level in SUMMARY_LEVELS.items()}
+    level = F.coalesce(*[F.when(F.col("_id") == number, name) for name, number in left_out.items()])
+    levels = seen.groupingSets(list(SUMMARY_LEVELS.values()), *keys).agg(F.grouping_id().alias("_id"), *measures)
+    levels = levels.select(level.alias("level"), *keys, "views", "users")
+    overall = seen.agg(*measures).select(F.lit("all").alias("level"), *[F.lit(None).cast(seen.schema[key].dataType).alias(key) for key in keys], "views", "users")
+    return overall.unionByName(levels)
+
+
 def monthly_from_daily(daily: DataFrame, ordered: bool = True) -> tuple[DataFrame, DataFrame]:
     """Both monthly reports from a daily report in one aggregation.
 
@@ -175,6 +207,10 @@ def views_at(spark: SparkSession, root: str) -> DataFrame:
     return views(_impressions(spark, root))
 
 
+def impression_summary_at(spark: SparkSession, root: str) -> DataFrame:
+    return impression_summary(read_table(spark, root, "impressions"))
+
+
 def banner_daily_views_at(spark: SparkSession, root: str) -> DataFrame:
     return banner_daily_views(_impressions(spark, root))
 
@@ -358,3 +394,10 @@ DOMAIN_DAILY_REACH_SQL = f"""
 SELECT date, domain, count(DISTINCT guid) AS users, count(DISTINCT guid) AS users_hll FROM {_VIEWS}
 GROUP BY date, domain ORDER BY users DESC, date ASC NULLS FIRST, domain ASC NULLS FIRST
 """
+
+IMPRESSION_SUMMARY_SQL = """
+SELECT CASE GROUPING(date, bannerId, domain) WHEN 7 THEN 'all' WHEN 3 THEN 'day' WHEN 6 THEN 'site' WHEN 5 THEN 'banner' WHEN 1 THEN 'day_banner' ELSE 'site_banner' END AS level,
+       date, bannerId, domain, count(*) AS views, count(DISTINCT guid) AS users
+FROM impressions WHERE click_or_view = false
+GROUP BY GROUPING SETS ((), (date), (domain), (bannerId), (date, bannerId), (domain, bannerId))
+"""

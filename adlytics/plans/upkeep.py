@@ -90,6 +90,24 @@ def rebuild_store_days(messages: DataFrame, store_path: str, start: str | dt.dat
     return messages.sparkSession.read.schema(schemas.BANNER_EVENTS).parquet(store_path)
 
 
+def reconcile_store(messages: DataFrame, store: DataFrame) -> DataFrame:
+    """Per business day that messages hold, how far the event store departs from them.
+
+    Replayed records count once. Rows are compared by banner and user, nulls
+    being equal, and by how often they occur: ``missing`` are occurrences that
+    only the messages have, ``surplus`` those that only the store has. Days
+    with either should be rebuilt. Returns ``day, expected, stored, missing,
+    surplus``, ordered by day.
+    """
+    keys = ["day", "bannerId", "guid"]
+    side = lambda rows, expected: rows.select(*keys, F.lit(expected).alias("_expected"), F.lit(1 - expected).alias("_stored"))
+    both = side(decoded_events(messages.dropDuplicates(RECORD)), 1).unionByName(side(store, 0)).where(F.col("day").isNotNull())
+    counts = both.groupBy(*keys).agg(F.sum("_expected").alias("_e"), F.sum("_stored").alias("_s"))
+    beyond = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    days = counts.groupBy("day").agg(F.sum("_e").alias("expected"), F.sum("_s").alias("stored"), beyond("_e", "_s").alias("missing"), beyond("_s", "_e").alias("surplus"))
+    return days.where(F.col("expected") > 0).orderBy("day")
+
+
 def impression_cleaning_job_at(spark: SparkSession, root: str) -> DataFrame:
     """Clean the ``impressions`` below ``root`` into the shared work folder."""
     return impression_cleaning_job(read_table(spark, root, "impressions"), fresh_path(spark, "clean-impressions"), fresh_path(spark, "rejected-impressions"))
@@ -127,3 +145,18 @@ REBUILT_STORE_SQL = """
 SELECT bannerId, guid, day FROM fresh
 UNION ALL SELECT bannerId, guid, day FROM banner_events WHERE day IS NULL OR day NOT IN (SELECT day FROM fresh)
 """
+
+# Compares the messages with the table ``store``.
+RECONCILED_STORE_SQL = """
+, fresh AS (
+  SELECT day, bannerId, guid, count(*) AS e FROM (SELECT DISTINCT topic, "partition", "offset", day, bannerId, guid FROM dated) WHERE day IS NOT NULL GROUP BY ALL
+), kept AS (
+  SELECT day, bannerId, guid, count(*) AS s FROM ({store}) WHERE day IN (SELECT day FROM fresh) GROUP BY ALL
+), compared AS (
+  SELECT coalesce(f.day, k.day) AS day, coalesce(e, 0) AS e, coalesce(s, 0) AS s FROM fresh AS f FULL JOIN kept AS k
+  ON f.day = k.day AND f.bannerId IS NOT DISTINCT FROM k.bannerId AND f.guid IS NOT DISTINCT FROM k.guid
+)
+SELECT day, CAST(sum(e) AS BIGINT) AS expected, CAST(sum(s) AS BIGINT) AS stored,
+       CAST(sum(greatest(e - s, 0)) AS BIGINT) AS missing, CAST(sum(greatest(s - e, 0)) AS BIGINT) AS surplus
+FROM compared GROUP BY day ORDER BY day
+"""

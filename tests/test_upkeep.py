@@ -92,3 +92,15 @@ def test_ingest_command_starts_the_named_stream(monkeypatch, spark):
     monkeypatch.setattr(jobs, "start_event_ingest", lambda *args: calls.append(args) or Query())
     jobs.main(["ingest", "events", "--servers", "b:9092", "--topic", "t", "--output", "/out", "--checkpoint", "/check"])
     assert calls == [(("b:9092", "t"), "/out", "/check", "1 hour"), "waited"]
+
+
+def test_reconciled_store(spark, scratch):
+    """Made-up records; the store lacks one, has one twice and one that no record gave."""
+    messages = _messages(spark, [1, 2, 2, 3])
+    store = [(7, 2, DAY), (7, 3, DAY), (7, 3, DAY), (None, 3, DAY), (7, 1, DAY + dt.timedelta(days=1)), (7, 1, None)]
+    write_event_store(spark.createDataFrame(store, schemas.BANNER_EVENTS), f"{scratch}/store")
+    read = lambda: spark.read.schema(schemas.BANNER_EVENTS).parquet(f"{scratch}/store")
+    assert [tuple(r) for r in upkeep.reconcile_store(messages, read()).collect()] == [(DAY, 3, 4, 1, 2)]
+    upkeep.rebuild_store_days(messages, f"{scratch}/store", DAY, DAY + dt.timedelta(days=1))
+    assert [tuple(r) for r in upkeep.reconcile_store(messages, read()).collect()] == [(DAY, 3, 3, 0, 0)]
+    assert upkeep.reconcile_store(messages.limit(0), read()).count() == 0
