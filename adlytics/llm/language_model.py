@@ -4,7 +4,9 @@ The output softmax is factored: the network predicts the class of the next
 word, and the word's share of its class comes from counts over all training
 documents. Very common words are classes of their own. Others are classed by
 the kind of document they mostly occur in and by how often they occur. Words
-seen once, and unseen ones, share one class.
+seen once, and unseen ones, share one class. The common words, the kinds and
+the bounds between frequencies are found in the whole training text, so that
+the classes stay as telling when the corpus grows.
 
 Word counts are looked up per chunk of documents, so the vocabulary may be of
 any size. Texts are then stored as one byte a word. Each round of training
@@ -15,6 +17,7 @@ the documents, and averages what they have learnt.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,65 +25,137 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.llm import gru
-from adlytics.llm.tables import documents_at, in_chunks, stored, whole_groups
+from adlytics.llm.tables import chunk_count, documents_at, in_chunks, stored, whole_groups
 from adlytics.llm.words import hash_words
 
 CHUNK_BYTES = 4 << 20
 ROUNDS = 3
-# Kinds of documents and very common words are told from this many documents at most.
-OUTLINE_DOCS = 1000
 COMMON = 150
 KINDS = 6
-BANDS = (4, 16, 128)
+BANDS = 4
 # Codes: 0 the end, 1 words seen once or never, then common words, then kinds by bands.
 END, RARE, FIRST_COMMON = 0, 1, 2
 FIRST_BAND = FIRST_COMMON + COMMON
-CLASSES = FIRST_BAND + KINDS * (len(BANDS) + 1)
+CLASSES = FIRST_BAND + KINDS * BANDS
 
+# A document's profile has a value for each group of words with equal top bits of their hashes.
+PROFILE_BITS = 7
+PROFILE = 1 << PROFILE_BITS
+KIND_PASSES = 5
 
-def _profiles(hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """How each document uses the common words, as unit vectors."""
-    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-    hit = common[at] == hashes
-    counts = np.bincount(doc[hit] * len(common) + at[hit], minlength=(len(bounds) - 1) * len(common)).reshape(-1, len(common))
-    roots = np.sqrt(counts)
+
+@dataclass
+class Outline:
+    """What the classes are made from: common words' sorted hashes, least counts of the upper bands, centres of the kinds."""
+
+    common: np.ndarray
+    bands: np.ndarray
+    centres: np.ndarray
+
+
+def profiles(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which groups of words each document uses, as unit vectors; documents without words have zeros."""
+    doc, group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), (hashes >> np.uint64(64 - PROFILE_BITS)).astype(np.int64)
+    roots = np.sqrt(np.bincount(doc * PROFILE + group, minlength=(len(bounds) - 1) * PROFILE).reshape(-1, PROFILE))
     return roots / np.maximum(np.linalg.norm(roots, axis=1, keepdims=True), 1e-9)
 
 
-def outline(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The common words' sorted hashes, and the centres of the kinds of documents, from a bounded sample."""
-    texts = docs.orderBy(F.xxhash64("doc_id")).limit(OUTLINE_DOCS).select(F.substring("text", 1, 20_000).alias("text")).toArrow().column("text")
-    words = hash_words(texts, lower=True)
-    known, times = np.unique(words.hashes, return_counts=True)
-    common = np.sort(known[np.argsort(-times, kind="stable")[:COMMON]])
-    if not len(common):
-        return np.zeros(1, dtype=np.uint64), np.zeros((KINDS, 1))
-    profiles = _profiles(words.hashes, words.bounds, common)
-    centres = [profiles.mean(axis=0)]
-    for _ in range(KINDS - 1):
-        centres.append(profiles[(profiles @ np.array(centres).T).max(axis=1).argmin()])
-    centres = np.array(centres)
-    for _ in range(20):
-        kind = (profiles @ centres.T).argmax(axis=1)
-        centres = np.array([profiles[kind == k].mean(axis=0) if (kind == k).any() else centres[k] for k in range(KINDS)])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    return common, centres
-
-
-def encoded(docs: DataFrame, common: np.ndarray, centres: np.ndarray) -> DataFrame:
+def _surveyed(docs: DataFrame) -> DataFrame:
+    """Rows of two sorts: how often each word occurs in a batch of texts, and each text's profile and size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = hash_words(batch.column("text"), lower=True)
+            words, n = np.unique(found.hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n), pa.nulls(len(words), pa.binary())], ["word", "n", "profile"])
+            # A byte for each value is exact enough for the kinds.
+            rows = np.round(profiles(found.hashes, found.bounds) * 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(rows), pa.int64()), pa.array(np.diff(found.bounds)), pa.array([x.tobytes() for x in rows], pa.binary())], ["word", "n", "profile"])
+
+    return docs.select("text").mapInArrow(run, "word bigint, n bigint, profile binary")
+
+
+def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("profile").to_pylist()), dtype=np.uint8).reshape(-1, PROFILE) / 255
+
+
+def _kinds(rows: DataFrame) -> np.ndarray:
+    """Centres of ``KINDS`` kinds of documents, by k-means in passes that return a row a task or a sum a value.
+
+    The first centre is the mean. Each further one is the document that is
+    least like all centres so far, where long documents tell more than short ones.
+    """
+
+    def sums(centres: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(centres), PROFILE))
+            for batch in batches:
+                vectors = _vectors(batch)
+                nearest = (vectors @ centres.T).argmax(axis=1)
+                for k in range(len(centres)):
+                    total[k] += vectors[nearest == k].sum(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "value"])
+
+        found = rows.select("profile").mapInArrow(run, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+        total = np.zeros(centres.size)
+        total[found.column("place").to_numpy()] = found.column("value").to_numpy()
+        total = total.reshape(centres.shape)
+        size = np.linalg.norm(total, axis=1, keepdims=True)
+        # A centre without documents stays where it is.
+        return np.where(size > 0, total / np.maximum(size, 1e-9), centres)
+
+    def farthest(centres: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = (0.0, None)
+            for batch in batches:
+                apart = (1 - (_vectors(batch) @ centres.T).max(axis=1)) * np.log1p(batch.column("n").to_numpy())
+                at = int(apart.argmax())
+                best = max(best, (float(apart[at]), batch.column("profile")[at].as_py()), key=lambda x: x[0])
+            yield pa.RecordBatch.from_arrays([pa.array([best[0]]), pa.array([best[1]], pa.binary())], ["apart", "profile"])
+
+        found = rows.select("n", "profile").mapInArrow(run, "apart double, profile binary").where("profile is not null")
+        row = found.orderBy(F.desc("apart"), "profile").first()
+        vector = np.frombuffer(row.profile, dtype=np.uint8) / 255 if row else centres[0]
+        return vector / max(np.linalg.norm(vector), 1e-9)
+
+    centres = sums(np.full((1, PROFILE), PROFILE**-0.5))
+    while len(centres) < KINDS:
+        centres = np.vstack([centres, farthest(centres)])
+    for _ in range(KIND_PASSES):
+        centres = sums(centres)
+    return centres
+
+
+def outline(docs: DataFrame) -> Outline:
+    """The outline of the classes, from all words of all ``docs``."""
+    rows = stored(_surveyed(docs), "survey")
+    totals = stored(rows.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-totals")
+    common = [r.word for r in totals.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
+    common = np.sort(np.array(common, dtype=np.int64).view(np.uint64)) if common else np.zeros(1, dtype=np.uint64)
+    # How much text the other words make up, by steps of an eighth of a doubling in how often they occur.
+    others = totals.where(~F.col("word").isin(common.view(np.int64).tolist()) & (F.col("n") > 1))
+    steps = others.groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(F.sum("n").alias("n")).orderBy("step").collect()
+    share = np.cumsum([r.n for r in steps]) / max(1, sum(r.n for r in steps))
+    # Each band holds about an equal part of that text.
+    bands = [2 ** ((steps[int(np.searchsorted(share, k / BANDS))].step + 1) / 8) if steps else 2.0 for k in range(1, BANDS)]
+    return Outline(common, np.array(bands), _kinds(rows.where("profile is not null and n > 0")))
+
+
+def encoded(docs: DataFrame, made_from: Outline) -> DataFrame:
     """Documents as class codes, with what their words' counts add to the scores.
 
     ``docs`` has ``doc_id, text``. Documents for training are those of
     ``is_training``. The first row of each chunk also tells how many words the
     chunk answers for, in all and of those seen once and twice.
     """
-    chunks = in_chunks(docs, CHUNK_BYTES)
+    count_chunks = chunk_count(docs, CHUNK_BYTES)
+    chunks = in_chunks(docs, count_chunks)
+    common, bands, centres = made_from.common, made_from.bands, made_from.centres
     train = lambda ids: np.array([_crc(i) % 7 != 2 for i in ids.tolist()], dtype=bool)
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         found = hash_words(table.column("text"), lower=True)
-        kind = (_profiles(found.hashes, found.bounds, common) @ centres.T).argmax(axis=1)
+        kind = (profiles(found.hashes, found.bounds) @ centres.T).argmax(axis=1)
         sizes = np.diff(found.bounds)
         use = np.repeat(train(table.column("doc_id").to_numpy()), sizes)
         words, at = np.unique(found.hashes, return_inverse=True)
@@ -104,7 +179,7 @@ def encoded(docs: DataFrame, common: np.ndarray, centres: np.ndarray) -> DataFra
         order = np.argsort(answers.column("word").to_numpy().view(np.uint64))
         words, answer = answers.column("word").to_numpy().view(np.uint64)[order], answers.column("answer").to_numpy()[order]
         total, kind, owned = answer // 2 // KINDS, answer // 2 % KINDS, answer % 2 == 1
-        code = FIRST_BAND + kind * (len(BANDS) + 1) + np.searchsorted(BANDS, total, side="right")
+        code = FIRST_BAND + kind * BANDS + np.searchsorted(bands, total, side="right")
         at = np.minimum(np.searchsorted(common, words), len(common) - 1)
         code = np.where(common[at] == words, FIRST_COMMON + at, code)
         code[total < 2] = RARE
@@ -121,7 +196,7 @@ def encoded(docs: DataFrame, common: np.ndarray, centres: np.ndarray) -> DataFra
         return pa.table(out | {"codes": pa.array([codes[a:b].tobytes() for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)], pa.binary())})
 
     asked = chunks.groupBy("chunk").applyInArrow(count, "chunk bigint, word bigint, votes bigint")
-    answers = asked.repartition("word").sortWithinPartitions("word").mapInArrow(add_up, "chunk bigint, word bigint, answer bigint")
+    answers = asked.repartition(count_chunks, "word").sortWithinPartitions("word").mapInArrow(add_up, "chunk bigint, word bigint, answer bigint")
     schema = "doc_id bigint, n_words bigint, n_known bigint, n_once bigint, log_next double, log_times double, words bigint, once bigint, twice bigint, codes binary"
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(encode, schema)
 
@@ -189,7 +264,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = documents_at(docs, id_col, text_col)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    texts = stored(encoded(docs, *outline(docs.where(~held_out))).withColumn("held_out", held_out), "encoded-texts")
+    texts = stored(encoded(docs, outline(docs.where(~held_out))).withColumn("held_out", held_out), "encoded-texts")
     learnt = texts.where(~F.col("held_out"))
     n_docs, n_words = learnt.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     words, once, twice = (x or 0 for x in texts.agg(F.sum("words"), F.sum("once"), F.sum("twice")).first())

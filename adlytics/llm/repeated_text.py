@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlytics.llm.tables import documents_at, in_chunks
+from adlytics.llm.tables import chunk_count, documents_at, in_chunks
 from adlytics.llm.words import Words, hash_runs, hash_words, text_buffer
 
 DEPTH = 2
@@ -154,7 +154,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = min(MOST_CELLS, 1 << max(16, math.ceil(math.log2(size / 3 + 1))))
     sketch = docs.sparkSession.sparkContext.broadcast(_merged_sketch(docs, words, cells))
-    chunks = in_chunks(docs, CHUNK_BYTES)
+    chunks = in_chunks(docs, chunk_count(docs, CHUNK_BYTES))
 
     def candidates(key: tuple, table: pa.Table) -> pa.Table:
         _, hashes, text = _runs(hash_words(table.column("text"), lower=False), words)

@@ -30,14 +30,18 @@ def documents_at(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
-def in_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Deal ``(doc_id, text)`` rows into chunks of about ``chunk_bytes`` of text each, as column ``chunk``.
+def chunk_count(docs: DataFrame, chunk_bytes: int) -> int:
+    """How many chunks of ``chunk_bytes`` the texts fill."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(1, math.ceil(size / chunk_bytes))
+
+
+def in_chunks(docs: DataFrame, count: int) -> DataFrame:
+    """Deal ``(doc_id, text)`` rows into ``count`` chunks of about equal size, as column ``chunk``.
 
     The chunk comes from a hash of the id, so a long run of similar documents
-    spreads out, and every chunk fits in one task at any corpus size.
+    spreads out, and with a ``chunk_count`` every chunk fits in one task at any corpus size.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(1, math.ceil(size / chunk_bytes))
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("chunk")
     return docs.select(chunk, "doc_id", "text").repartition(count, "chunk")
 
