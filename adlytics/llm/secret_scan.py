@@ -1,9 +1,10 @@
 """Scanning texts for credentials, with a random forest that removes false findings.
 
 Any long run of letters, digits and the marks of base64 is a candidate, and so
-is whatever is assigned to the name of a credential, however short. A random forest, trained on labelled findings, judges it by its length, by how
-often it changes between kinds of characters, by how much of it reads like
-words of the corpus, by signs of a path, and by the words beside it.
+is whatever is assigned to the name of a credential, however short. A random
+forest, trained on labelled findings, judges it by its length, by how often it
+changes between kinds of characters, by how much of it reads like words, by
+signs of a path, and by the words beside it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlytics.llm.findings import DIGEST_NAMES, STOCK_WORDS, made_up_findings
 from adlytics.llm.tables import documents_at, stored
 
 SHORTEST = 16
@@ -29,9 +31,9 @@ VALUE = r"(?:(?<=\")[^\"\s]+|(?<=')[^'\s]+|(?<=`)[^`\s]+|(?![\"'`=:>\s])(?:(?![&
 # Equals signs only end a run, so that a name and its value are not taken for one.
 RUN = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z0-9+/_=\-]{{{SHORTEST}}})[A-Za-z0-9+/_\-]{{{SHORTEST - 2},}}+={{0,2}}+(?![=\w])"
 FOUND = rf"(?:{ASSIGNED}|{ASSIGNED[:-1]}[\"'`])){VALUE}|{RUN}"
-FEATURES = ("size", "changes", "kinds", "digit_share", "wordlike", "slashes", "in_path", "named", "assigned", "quoted", "next_is_word")
+FEATURES = ("size", "changes", "kinds", "digit_share", "vowel_share", "wordlike", "slashes", "in_path", "named", "of_digest", "assigned", "quoted", "next_is_word")
 DICTIONARY_WORDS = 5000
-# The forest learns from this many labelled findings of each kind at most.
+# The forest learns from this many labelled findings of each label at most.
 TRAINING_ROWS = 20_000
 
 
@@ -55,11 +57,18 @@ def candidates(docs: DataFrame) -> DataFrame:
     return rows.select("*", runs)
 
 
-def common_pieces(docs: DataFrame, words: int = DICTIONARY_WORDS) -> DataFrame:
-    """The three-letter pieces of the corpus's most frequent words of four letters or more; 17,576 at most."""
+def common_words(docs: DataFrame, words: int = DICTIONARY_WORDS) -> DataFrame:
+    """The corpus's most frequent words of four letters or more, in column ``word``."""
     word = F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")
-    top = docs.select(word).where(F.length("word").between(4, 12)).groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
-    return top.select(F.explode(_pieces(F.col("word"))).alias("piece")).distinct()
+    counts = docs.select(word).where(F.length("word").between(4, 12)).groupBy("word").count()
+    # In a small corpus, parts of the credentials themselves would else be among the first.
+    return counts.where("count > 2").orderBy(F.desc("count"), "word").limit(words).select("word")
+
+
+def common_pieces(words: DataFrame) -> DataFrame:
+    """The three-letter pieces of the given words and of those that identifiers are made of; 17,576 at most."""
+    stock = words.sparkSession.createDataFrame([(x,) for x in STOCK_WORDS], "word string")
+    return words.unionByName(stock).select(F.explode(_pieces(F.col("word"))).alias("piece")).distinct()
 
 
 def _pieces(word: Column) -> Column:
@@ -79,29 +88,26 @@ def with_features(found: DataFrame, pieces: DataFrame) -> DataFrame:
     return found.select(
         "*",
         size.cast("double").alias("size"),
-        F.length(kinds).cast("double").alias("changes"),
+        (F.length(kinds) / size).alias("changes"),
         F.size(F.array_distinct(F.split(kinds, ""))).cast("double").alias("kinds"),
         (F.length(F.regexp_replace("candidate", "[^0-9]", "")) / size).alias("digit_share"),
+        (F.length(F.regexp_replace("candidate", "[^aeiouAEIOU]", "")) / size).alias("vowel_share"),
         wordlike.alias("wordlike"),
         F.length(F.regexp_replace("word", "[^/]", "")).cast("double").alias("slashes"),
         flag(F.col("word").rlike(r"^(https?:|/|\.|[\w-]+@)|\.[a-z]{2,4}$")).alias("in_path"),
         flag(name.rlike(NAME + "(?![A-Za-z])")).alias("named"),
+        flag(name.rlike(rf"\b(?i:{'|'.join(DIGEST_NAMES)}|hash|sha256|uuid|id)\W*$")).alias("of_digest"),
         flag(name.rlike(r"[=:]\W*$")).alias("assigned"),
         flag(F.col("word").rlike("[\"'`]")).alias("quoted"),
         flag(F.col("after").rlike(r"^\p{L}+[.,]?$")).alias("next_is_word"),
     ).drop("known")
 
 
-def rule_labels(found: DataFrame) -> DataFrame:
-    """Label the clear cases among candidates with features; the others get null.
-
-    Mixed letters and digits assigned to the name of a credential are one (1);
-    runs of letters or digits alone, as in long words and numbers, are none (0)
-    unless they are assigned to such a name.
-    """
-    mixed = F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]")
-    given = (F.col("named") == 1) & (F.col("assigned") == 1)
-    return found.withColumn("label", F.when(mixed & given, 1.0).when(~mixed & ~given, 0.0))
+def labelled_findings(words: DataFrame, pieces: DataFrame, leave_out: tuple[str, ...] = (), rows: int = TRAINING_ROWS) -> DataFrame:
+    """Made-up findings as candidates with features, ``kind`` and ``label``, from the corpus's common ``words``."""
+    made = stored(made_up_findings(words, rows, leave_out), "made-up-findings")
+    found = with_features(candidates(made), pieces).join(made.select("doc_id", "kind", "value", "label"), "doc_id")
+    return found.where(F.contains("value", "candidate") | F.contains("candidate", "value")).drop("value")
 
 
 def train_forest(labelled: DataFrame, trees: int = 20, seed: int = 7) -> PipelineModel | None:
@@ -121,13 +127,15 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     """Credentials in all texts: ``doc_id, place, nth, secret, probability``.
 
     ``labelled`` holds earlier findings in the shape of ``with_features`` with a
-    column ``label``. Without it, the corpus's own clear cases are labelled by
-    rules, and the forest judges all the others by them. Null text holds
-    nothing; without findings of both labels to learn from there are no results.
+    column ``label``. Without it, the forest learns from ``labelled_findings``.
+    Null text holds nothing; without findings of both labels to learn from
+    there are no results.
     """
     docs = documents_at(docs, id_col, text_col)
-    found = stored(with_features(candidates(docs), stored(common_pieces(docs), "pieces")), "candidates")
-    model = train_forest(labelled if labelled is not None else rule_labels(found))
+    words = stored(common_words(docs), "common-words")
+    pieces = stored(common_pieces(words), "pieces")
+    found = stored(with_features(candidates(docs), pieces), "candidates")
+    model = train_forest(labelled if labelled is not None else labelled_findings(words, pieces))
     columns = ["doc_id", "place", "nth", F.col("candidate").alias("secret")]
     if model is None:
         return found.select(*columns, F.lit(0.0).alias("probability")).where(F.lit(False))
