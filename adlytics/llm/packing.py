@@ -29,6 +29,8 @@ from adlytics.llm.words import SPACES
 END_ID = 1
 RANK_ROWS = 5000
 CACHED_WORDS = 600_000
+# Stretches whose sequences are numbered together.
+STRETCH_GROUP = 10_000
 
 
 def shortest_pack_first(histogram: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:
@@ -189,12 +191,13 @@ def packed_in_order(pieces: DataFrame, size: int) -> DataFrame:
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, stretch bigint, pack bigint, offset bigint"
     placed = stored(pieces.select("doc_id", "start", "length", "doc_tokens", "ids", "stretch").groupBy("stretch").applyInArrow(place, schema), "packs")
-    # One row for each stretch.
-    packs = placed.groupBy("stretch").agg((F.max("pack") + 1).alias("packs"))
-    earlier = Window.partitionBy().orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    first = packs.select("stretch", F.coalesce(F.sum("packs").over(earlier), F.lit(0)).alias("first"))
-    columns = ["doc_id", "start", "length", "doc_tokens", "ids", (F.col("first") + F.col("pack")).alias("sequence_id"), "offset"]
-    return placed.join(F.broadcast(first), "stretch").select(*columns)
+    # Sequences are counted within groups of stretches, then over the groups, so no task sees all stretches.
+    packs = placed.groupBy("stretch").agg((F.max("pack") + 1).alias("packs")).withColumn("group", F.floor(F.col("stretch") / STRETCH_GROUP))
+    before = lambda window: F.coalesce(F.sum("packs").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = packs.groupBy("group").agg(F.sum("packs").alias("packs")).select("group", before(Window.partitionBy().orderBy("group")).alias("earlier"))
+    first = packs.select("group", "stretch", before(Window.partitionBy("group").orderBy("stretch")).alias("first")).join(groups, "group")
+    columns = ["doc_id", "start", "length", "doc_tokens", "ids", (F.col("earlier") + F.col("first") + F.col("pack")).alias("sequence_id"), "offset"]
+    return placed.join(first, "stretch").select(*columns)
 
 
 def packed_documents_at(spark: SparkSession, root: str, tokenizer_dir: str | None = None, size: int = 2048) -> DataFrame:
