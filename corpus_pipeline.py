@@ -3,7 +3,9 @@
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's ``docs``. All but the last
 return the columns of ``docs``; mixing adds ``mix_slot``, each document's place in
-the mix, which packing follows. ``root`` holds the ``documents`` and ``labels``
+the mix, which packing follows. Further columns of any name are carried along, and
+tables without rows give tables without rows. ``doc_id`` is unique and not
+null; null text counts as empty in every stage. ``root`` holds the ``documents`` and ``labels``
 tables; the tokenizer comes from the folder in ``TOKENIZER_DIR``.
 """
 
@@ -34,30 +36,52 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Empty and null texts are scored like others. Without labels of both kinds
+    to learn from, the classifier gives all documents one score.
+    """
     found = document_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return _only(docs, found.where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of texts that are equal but for white space.
+
+    The longest original text stays, of equally long ones that with the
+    smallest id. Empty and null texts are one group.
+    """
     return _only(docs, exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words are linked with nothing and all stay.
+    """
     return _only(docs, near_duplicates(docs, percent=NEAR_PERCENT).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Order all documents so that every source has its target share throughout."""
-    places = mixed(docs, tempered_weights(docs)).select("doc_id", F.col("slot").alias("mix_slot"), "start")
+    """Order all documents so that every source has its target share throughout.
+
+    Documents without a source are a source of their own. A column that is
+    already called ``mix_slot`` is replaced.
+    """
+    docs = docs.drop("mix_slot")
+    start = "start"
+    while start in {c.lower() for c in docs.columns}:
+        start = f"_{start}"
+    places = mixed(docs, tempered_weights(docs)).select("doc_id", F.col("slot").alias("mix_slot"), F.col("start").alias(start))
     placed = docs.join(stored(places, "mix").hint("merge"), "doc_id")
-    return placed.orderBy("mix_slot", "start", "doc_id").select(*docs.columns, "mix_slot")
+    return placed.orderBy("mix_slot", start, "doc_id").select(*docs.columns, "mix_slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of all documents, with their places in training sequences that follow the mix."""
+    """Token ids of all documents, with their places in training sequences that follow the mix.
+
+    An empty or null text is packed as its end alone.
+    """
     docs = docs.withColumn("stretch", F.floor(F.col("mix_slot") / STRETCH_SLOTS))
     pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE, stretch_col="stretch")
     return packed_in_order(pieces, SEQUENCE)
