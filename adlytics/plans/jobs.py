@@ -15,11 +15,13 @@ from adlytics.operators.sketches import hll_count
 from adlytics.plans import impressions as imp
 from adlytics.plans import pageviews as pv
 from adlytics.plans.reach import campaign_reach, compact_sketches, daily_reach_from_sketches, reach_from_sketches, validate_range
+from adlytics.plans.refresh import refresh_reports
 from adlytics.session import build_session, fresh_path
 from adlytics.sinks.parquet import write_report
 from adlytics.sources.parquet import read_sketch_table, scan_dated_folders, scan_day_range, scan_parquet
 from adlytics.sources.streams import kafka_messages
 from adlytics.streaming.ingest import DEFAULT_TRIGGER, start_event_ingest, start_quarantine, start_sketch_ingest
+from adlytics.streaming.hourly import start_hourly_views
 
 
 def _row_counts(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
@@ -159,6 +161,7 @@ INGESTS = {
     "events": lambda messages, out, checkpoint, every: start_event_ingest(messages, out, checkpoint, every),
     "sketches": lambda messages, out, checkpoint, every: start_sketch_ingest(messages, checkpoint, table_path=out, processing_time=every),
     "quarantine": lambda messages, out, checkpoint, every: start_quarantine(messages, out, checkpoint, every),
+    "hourly": lambda messages, out, checkpoint, every: start_hourly_views(messages, out, checkpoint, every),
 }
 
 
@@ -179,8 +182,11 @@ def main(argv: list[str] | None = None) -> int:
     banners = sub.add_parser("impressions", help="banner impression reports")
     banners.add_argument("--input", required=True, help="parent of the day folders")
     banners.add_argument("--output", required=True)
+    refresh = sub.add_parser("refresh", help="banner reports, redone only for changed day folders")
+    refresh.add_argument("--input", required=True, help="parent of the day folders")
+    refresh.add_argument("--output", required=True, help="folder of the refreshed reports")
     stream = sub.add_parser("ingest", help="stream banner messages from Kafka until stopped")
-    stream.add_argument("target", choices=INGESTS, help="what to store: decoded events, sketches or unreadable records")
+    stream.add_argument("target", choices=INGESTS, help="what to store: decoded events, sketches, unreadable records or hourly views")
     stream.add_argument("--servers", required=True, help="Kafka bootstrap servers")
     stream.add_argument("--topic", required=True)
     stream.add_argument("--output", required=True, help="folder of the table to append to")
@@ -212,6 +218,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "ingest":
         messages = kafka_messages(spark, args.servers, args.topic)
         INGESTS[args.target](messages, args.output, args.checkpoint, args.every).awaitTermination()
+    elif args.job == "refresh":
+        print("refreshed:", *refresh_reports(spark, args.input, args.output))
     elif args.job == "pageviews":
         pageview_reports_job(spark, args.input, args.output).show()
     else:
