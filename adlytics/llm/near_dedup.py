@@ -7,18 +7,20 @@ corrected for chance, estimates the similarity and joins documents into
 neighbourhoods with a wide margin below the threshold. Within a neighbourhood
 the full shingle sets decide, so the estimate never makes or breaks a link.
 
-A bucket or neighbourhood of any size is split into blocks, and each pair of
-blocks is compared in one task, which passes on a spanning set of links
-rather than all pairs.
+A bucket or neighbourhood of any size is dealt into parts. At first all parts
+meet only the first one, which joins most copies at a cost that grows with their
+number, not with its square. Then only what is still apart from the largest set
+of joined rows meets all others, so no link is lost. Tasks pass on a spanning
+set of links rather than all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.llm.components import connected_components
@@ -90,17 +92,47 @@ def spanning_links(near: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate(a), np.concatenate(b)
 
 
-def _in_block_pairs(rows: DataFrame, key: Column, size: Column) -> DataFrame:
-    """Copy the rows of each group so that any two meet in a ``block`` of at most about ``2 * BLOCK`` rows.
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Copy rows so that the ``first`` parts of each group meet one another and all other parts in a ``block``.
 
-    ``size`` is the number of rows of the row's group, known beforehand.
+    ``own`` is the row's part, from 0 to less than ``parts``. A block holds two parts.
     """
-    parts = F.ceil(size / F.lit(BLOCK)).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    other = F.explode(F.when(parts <= 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), parts - 1), F.col("_own"))))
-    rows = rows.withColumn("_own", own).withColumn("_other", other)
-    block = F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    return rows.withColumn("block", block).drop("_own", "_other")
+    all_others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own"))
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).when(F.col("own") >= F.col("first"), F.sequence(F.lit(0), F.col("first") - 1)).otherwise(all_others)
+    rows = rows.withColumn("other", F.explode(others))
+    block = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("block")
+    return rows.select(block, *(c for c in rows.columns if c not in ("group", "parts", "first", "own", "other")))
+
+
+def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Groups of which not all parts have met and not all rows are joined, dealt anew.
+
+    Rows outside the group's largest component in ``found`` make up the first parts.
+    """
+    rows = members.join(found, "id", "left").select("group", "id", F.coalesce("component", "id").alias("component"))
+    counts = rows.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = F.max(F.struct("n", "component")).alias("largest")
+    groups = counts.groupBy("group").agg(largest, F.sum("n").alias("n")).select("group", "largest.component", F.col("largest.n").alias("joined"), "n").where("n > joined")
+    groups = groups.select("group", F.col("component").alias("main"), F.ceil((F.col("n") - F.col("joined")) / BLOCK).cast("int").alias("first"), F.ceil(F.col("joined") / BLOCK).cast("int").alias("rest"))
+    place = F.xxhash64("id")
+    own = F.when(F.col("component") != F.col("main"), F.pmod(place, "first")).otherwise(F.col("first") + F.pmod(place, "rest")).cast("int")
+    return rows.join(groups, "group").select("group", "id", (F.col("first") + F.col("rest")).alias("parts"), "first", own.alias("own"))
+
+
+def _joined(members: DataFrame, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of ``(group, id)`` rows that are linked within their groups, as ``(id, component)``.
+
+    ``links`` compares the rows that meet after ``_in_blocks``, and gives ``a, b``.
+    """
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.join(sizes, "group").select("group", "id", parts.alias("parts"), F.lit(1).alias("first"), F.pmod(F.xxhash64("id"), parts).cast("int").alias("own"))
+    dealt = stored(dealt, "parts")
+    found = stored(connected_components(links(dealt)), "joined")
+    apart = stored(_still_apart(dealt.where("parts > 2").select("group", "id"), found), "apart")
+    if apart.isEmpty():
+        return found
+    return connected_components(links(apart).unionByName(found.select(F.col("component").alias("a"), F.col("id").alias("b"))))
 
 
 def _links(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
@@ -126,12 +158,9 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_sum bigint, set_xor bigint, low_bits binary, bands array<bigint>")
 
 
-def _neighbours(distinct: DataFrame, least_estimate: float) -> DataFrame:
-    """Links between distinct sets that share a bucket and look similar by their low bits."""
-    rows = stored(distinct.select("id", F.explode("bands").alias("band")), "buckets")
-    shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = rows.join(shared, "band").join(distinct.select("id", "low_bits"), "id")
-    rows = _in_block_pairs(rows, F.col("band"), F.col("n")).select("block", "id", "low_bits")
+def _look_similar(dealt: DataFrame, distinct: DataFrame, least_estimate: float) -> DataFrame:
+    """Links between sets that meet and look similar by their low bits."""
+    rows = _in_blocks(dealt.join(distinct.select("id", "low_bits"), "id"))
     rows = rows.repartition("block").sortWithinPartitions("block", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,11 +205,10 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _confirmed(docs: DataFrame, near: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between documents of one neighbourhood whose full shingle sets are similar enough."""
-    sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    rows = with_ids(docs, near.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id").join(near.join(sizes, "component"), "id")
-    rows = _in_block_pairs(rows, F.col("component"), F.col("n")).select("block", "id", "text")
+def _are_similar(dealt: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between documents that meet and whose full shingle sets are similar enough."""
+    texts = with_ids(docs, dealt.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id")
+    rows = _in_blocks(dealt.join(texts, "id"))
     rows = rows.repartition("block").sortWithinPartitions("block", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,8 +244,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = ["n_shingles", "set_sum", "set_xor"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     distinct = stored(signed.withColumnRenamed("doc_id", "id").join(classes.select("id"), "id"), "distinct-sets")
-    near = connected_components(_neighbours(distinct, percent / 100 - MARGIN))
-    groups = connected_components(_confirmed(docs, near, words, percent))
+    buckets = stored(distinct.select("id", F.explode("bands").alias("group")), "buckets")
+    near = _joined(buckets, lambda dealt: _look_similar(dealt, distinct, percent / 100 - MARGIN))
+    groups = _joined(near.withColumnRenamed("component", "group"), lambda dealt: _are_similar(dealt, docs, words, percent))
     classes = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     found = signed.select("doc_id", *same).join(classes, same, "left")
     component = F.coalesce("component", "doc_id")
