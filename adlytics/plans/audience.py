@@ -9,6 +9,7 @@ from adlytics.functions.text import decode_text
 from adlytics.operators.aggregate import percent, with_group_total
 from adlytics.operators.filters import filter_valid_location, filter_views
 from adlytics.operators.order import order_columns
+from adlytics.operators.tasks import task_count
 from adlytics.plans.pageviews import FACEBOOK_PATTERN, GOOGLE_PATTERN
 from adlytics.session import fresh_path
 from adlytics.sources.parquet import read_table
@@ -40,15 +41,17 @@ def user_visits(pageviews: DataFrame, pause_minutes: int = 30) -> DataFrame:
 
     Visits are first built within each user's calendar day, so a very active
     user is spread over tasks; what is then joined across midnight is at most
-    a few dozen visits for each of the user's days.
+    a few dozen visits for each of the user's days. The tasks grow in number
+    with the table, not in size.
     """
+    tasks = task_count(pageviews)
     micros, pause = F.unix_micros("time"), pause_minutes * 60_000_000
     text = decode_text("refer")
     views = pageviews.where(F.col("guid").isNotNull()).select(
         "guid", "time", "domain", F.floor(micros / DAY_MICROS).alias("_day"),
         F.coalesce(text.rlike(GOOGLE_PATTERN), F.lit(False)).alias("_google"),
         F.coalesce(text.rlike(FACEBOOK_PATTERN), F.lit(False)).alias("_facebook"),
-    )
+    ).repartition(tasks, "guid", "_day")
     in_day = Window.partitionBy("guid", "_day").orderBy("time")
     gap = micros - F.unix_micros(F.lag("time").over(in_day))
     numbered = views.withColumn("_new", (gap > pause).cast("int")).withColumn("_part", F.coalesce(F.sum("_new").over(in_day), F.lit(0)))
@@ -57,7 +60,7 @@ def user_visits(pageviews: DataFrame, pause_minutes: int = 30) -> DataFrame:
     parts = numbered.groupBy("guid", "_day", "_part").agg(
         F.min("time").alias("_start"), F.max("time").alias("_end"), F.count(F.lit(1)).alias("_views"),
         F.collect_set("domain").alias("_domains"), first("_google").alias("_not_google"), first("_facebook").alias("_not_facebook"),
-    )
+    ).repartition(tasks, "guid")
     by_user = Window.partitionBy("guid").orderBy("_start")
     gap = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(by_user))
     joined = parts.withColumn("_new", (gap > pause).cast("int")).withColumn("_visit", F.coalesce(F.sum("_new").over(by_user), F.lit(0)))
@@ -69,24 +72,25 @@ def user_visits(pageviews: DataFrame, pause_minutes: int = 30) -> DataFrame:
     ).drop("_visit")
 
 
-def last_before(moments: DataFrame, seen: DataFrame, slot_seconds: int = 3600) -> DataFrame:
+def last_before(moments: DataFrame, seen: DataFrame, slot_seconds: int = 3600, tasks: int | None = None) -> DataFrame:
     """Each ``(guid, time)`` moment with the user's latest ``bannerId`` strictly before it, and when it was seen.
 
     Several banners at that latest time give the smallest. Both are null if
     there is none. Time is cut into slots: within a slot a user's rows are
     gone through in order, and only the last banner of each slot is carried
-    on to later ones. So a very active user is spread over tasks.
+    on to later ones. So a very active user is spread over tasks. Without a
+    number of ``tasks``, the rows of both tables are counted for it.
     """
+    tasks = tasks or task_count(moments, seen)
     slot = F.floor(F.unix_seconds("time") / slot_seconds).alias("_slot")
-    nothing = F.lit(None).cast("int")
     # At equal times, moments come before banners.
-    rows = moments.select("guid", "time", slot, nothing.alias("bannerId"), F.lit(0).alias("_kind")).distinct()
-    banners = seen.groupBy("guid", "time").agg(F.min("bannerId").alias("bannerId")).select("guid", "time", slot, "bannerId", F.lit(1).alias("_kind"))
-    rows = rows.unionByName(banners)
+    rows = moments.select("guid", "time", slot, F.lit(None).cast("int").alias("bannerId"), F.lit(0).alias("_kind"))
+    rows = rows.unionByName(seen.select("guid", "time", slot, "bannerId", F.lit(1).alias("_kind"))).repartition(tasks, "guid", "_slot")
+    rows = rows.groupBy("guid", "_slot", "time", "_kind").agg(F.min("bannerId").alias("bannerId"))
     one = F.when(F.col("_kind") == 1, F.struct("time", "bannerId"))
     in_slot = Window.partitionBy("guid", "_slot").orderBy("time", "_kind")
     near = rows.withColumn("_near", F.last(one, ignorenulls=True).over(in_slot)).where("_kind = 0")
-    ends = rows.groupBy("guid", "_slot").agg(F.max(one).alias("_last"))
+    ends = rows.groupBy("guid", "_slot").agg(F.max(one).alias("_last")).repartition(tasks, "guid")
     earlier = Window.partitionBy("guid").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select("guid", "_slot", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
     found = near.join(carried, ["guid", "_slot"]).withColumn("_found", F.coalesce("_near", "_carried"))
@@ -101,7 +105,9 @@ def visit_attribution(pageviews: DataFrame, impressions: DataFrame, pause_minute
     """
     visits = user_visits(pageviews, pause_minutes).select("guid", F.col("visit_start").alias("time"))
     seen = filter_views(impressions).where(F.col("guid").isNotNull() & F.col("bannerId").isNotNull())
-    return last_before(visits, seen.select("guid", "time", "bannerId")).withColumnRenamed("time", "visit_start")
+    # There are no more visits than page views.
+    found = last_before(visits, seen.select("guid", "time", "bannerId"), tasks=task_count(pageviews, impressions))
+    return found.withColumnRenamed("time", "visit_start")
 
 
 def visit_attribution_job(pageviews: DataFrame, impressions: DataFrame, visits_path: str, report_path: str, pause_minutes: int = 30) -> DataFrame:
