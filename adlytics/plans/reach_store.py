@@ -1,9 +1,10 @@
 """A store of who saw which banner on which day, for exact reach over any days.
 
 Users get dense numbers as they first appear. A day's users of a banner are
-then bits, kept in bitmaps of 32,768 users each. Distinct users over any range
-of days are the bits set in the union of the days' bitmaps, so a question is
-answered without reading the events again, and exactly, unlike with sketches.
+then bits, kept in bitmaps of 64 users each, so that a banner with few users
+takes little room. Distinct users over any range of days are the bits set in
+the union of the days' bitmaps, so a question is answered without reading the
+events again, and exactly, unlike with sketches.
 
 The store is a folder with two tables that are only ever appended to:
 ``users`` (guid, number) and ``days`` (day, bannerId, bucket, bits). Setting a
@@ -25,7 +26,7 @@ from adlytics.session import fresh_path
 from adlytics.sources.parquet import read_table
 
 USERS = "guid bigint, number bigint"
-DAYS = "bannerId int, bucket bigint, bits binary, day date"
+DAYS = "bannerId int, bucket bigint, bits bigint, day date"
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -57,9 +58,9 @@ def add_to_reach_store(events: DataFrame, store_path: str) -> None:
     numbered.write.mode("append").parquet(f"{root}/users")
 
     users = _read(spark, f"{root}/users", USERS)
-    known = seen.where(F.col("guid").isNotNull()).join(users, "guid").select("day", "bannerId", F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number").alias("_bit"))
-    bits = known.groupBy("day", "bannerId", "bucket").agg(F.bitmap_construct_agg("_bit").alias("bits"))
-    shown = seen.where(F.col("guid").isNull()).select("day", "bannerId", F.lit(None).cast("bigint").alias("bucket"), F.lit(None).cast("binary").alias("bits"))
+    known = seen.where(F.col("guid").isNotNull()).join(users, "guid").select("day", "bannerId", F.shiftright("number", 6).alias("bucket"), F.expr("shiftleft(1L, cast(number & 63 AS int))").alias("_bit"))
+    bits = known.groupBy("day", "bannerId", "bucket").agg(F.bit_or("_bit").alias("bits"))
+    shown = seen.where(F.col("guid").isNull()).select("day", "bannerId", F.lit(None).cast("bigint").alias("bucket"), F.lit(None).cast("bigint").alias("bits"))
     bits.unionByName(shown).write.mode("append").partitionBy("day").parquet(f"{root}/days")
 
 
@@ -79,17 +80,16 @@ def reach_from_store(spark: SparkSession, store_path: str, ranges: list[tuple[st
     bounds = F.array(*[F.struct(F.lit(lo).alias("range_start"), F.lit(hi).alias("range_end")) for lo, hi in valid])
     within = F.filter(bounds, lambda r: (day >= r["range_start"]) & (day < r["range_end"]))
     keys = ["range_start", "range_end", "bannerId"]
-    merged = days.select("bannerId", "bucket", "bits", F.inline(within)).groupBy(*keys, "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    merged = days.select("bannerId", "bucket", "bits", F.inline(within)).groupBy(*keys, "bucket").agg(F.bit_or("bits").alias("bits"))
     # Events without a user have no bucket; their union is empty.
-    return merged.groupBy(*keys).agg(F.sum(F.when(F.col("bucket").isNotNull(), F.bitmap_count("bits")).otherwise(0)).alias("users"))
+    return merged.groupBy(*keys).agg(F.sum(F.when(F.col("bucket").isNotNull(), F.bit_count("bits")).otherwise(0)).alias("users"))
 
 
 def compact_reach_store(spark: SparkSession, store_path: str, new_path: str) -> None:
     """Copy the store into the new folder ``new_path`` with one bitmap per day, banner and bucket."""
     old, new = store_path.rstrip("/"), new_path.rstrip("/")
     _read(spark, f"{old}/users", USERS).write.mode("errorifexists").parquet(f"{new}/users")
-    days = _read(spark, f"{old}/days", DAYS).groupBy("day", "bannerId", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-    days = days.withColumn("bits", F.when(F.col("bucket").isNotNull(), F.col("bits")))
+    days = _read(spark, f"{old}/days", DAYS).groupBy("day", "bannerId", "bucket").agg(F.bit_or("bits").alias("bits"))
     days.write.mode("errorifexists").partitionBy("day").parquet(f"{new}/days")
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlytics.operators import tasks
-from adlytics.plans import audience
+from adlytics.plans import audience, reach_store
 
 NOON = dt.datetime(2019, 1, 7, 12)
 
@@ -33,3 +33,12 @@ def test_attribution_has_a_task_for_each_so_many_rows(spark, small_tasks):
     found = audience.visit_attribution(views, _impressions(spark, 2000))
     assert _tasks(found) == 50
     assert found.where("bannerId = guid % 7").count() == 2000
+
+
+def test_stored_users_of_small_banners_take_little_room(spark, scratch):
+    events = spark.range(20_000).selectExpr("cast(id % 5000 AS int) AS bannerId", "id * 7 AS guid", "date'2022-06-01' AS day")
+    reach_store.add_to_reach_store(events, f"{scratch}/store")
+    held = spark.read.parquet(f"{scratch}/store/days").agg(F.sum(F.octet_length(F.col("bits").cast("string")))).first()[0]
+    assert held <= 20 * 20_000
+    got = reach_store.reach_from_store(spark, f"{scratch}/store", [("2022-06-01", "2022-06-02")])
+    assert got.where("users = 4").count() == 5000
