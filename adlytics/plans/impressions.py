@@ -16,6 +16,7 @@ from adlytics.operators.filters import filter_views
 from adlytics.operators.order import order_columns, top_k, with_rank
 from adlytics.operators.project import derive_column, project_columns
 from adlytics.operators.sketches import hll_build, hll_count, hll_merged_estimate
+from adlytics.operators.tasks import task_count
 from adlytics.sources.parquet import read_table
 
 REPORT_COLUMNS = ["bannerId", "guid", "domain", "date"]
@@ -63,10 +64,11 @@ def impression_summary(impressions: DataFrame) -> DataFrame:
     ``level`` tells apart. The level ``all`` has one row even without input.
 
     A user's repeated views are added up first, so fewer rows are copied for
-    the levels.
+    the levels. Each task copies a bounded number of rows, however large the table.
     """
     keys = ["date", "bannerId", "domain"]
-    seen = views(impressions).groupBy(*keys, "guid").agg(F.count(F.lit(1)).alias("_n"))
+    dealt = views(impressions).repartition(task_count(impressions), *keys, "guid")
+    seen = dealt.groupBy(*keys, "guid").agg(F.count(F.lit(1)).alias("_n"))
     measures = [F.coalesce(F.sum("_n"), F.lit(0)).alias("views"), F.count_distinct("guid").alias("users")]
     # The grouping id has a bit for each key, set where the level leaves it out.
     left_out = {name: sum(4 >> i for i, key in enumerate(keys) if key not in level) for name, level in SUMMARY_LEVELS.items()}

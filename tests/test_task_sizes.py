@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlytics.operators import tasks
-from adlytics.plans import audience, reach_store
+from adlytics.plans import audience, impressions, reach_store
 
 NOON = dt.datetime(2019, 1, 7, 12)
 
@@ -35,6 +35,12 @@ def test_attribution_has_a_task_for_each_so_many_rows(spark, small_tasks):
     assert found.where("bannerId = guid % 7").count() == 2000
 
 
+def test_summary_copies_rows_in_a_task_for_each_so_many(spark, small_tasks):
+    plan = impressions.impression_summary(_impressions(spark, 3000))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert dealt and all(", 30)" in line for line in dealt)
+
+
 def test_stored_users_of_small_banners_take_little_room(spark, scratch):
     events = spark.range(20_000).selectExpr("cast(id % 5000 AS int) AS bannerId", "id * 7 AS guid", "date'2022-06-01' AS day")
     reach_store.add_to_reach_store(events, f"{scratch}/store")
